@@ -6,28 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import logs, matrix, pairs, relational, text
+from millrace.plans import graph, logs, matrix, pairs, relational, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+MODULES = (text, relational, logs, pairs, matrix, graph)
+
 
 def jobs() -> dict[str, Job]:
+    """Every public ``(spark, base)`` job function of the plan modules, by name."""
     found: dict[str, Job] = {}
-    for module in (text, relational, logs, pairs, matrix):
-        for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith(("_", "run_")) and getattr(fn, "__module__", "") == module.__name__:
-                if name in JOB_NAMES:
-                    found[name] = fn
+    for module in MODULES:
+        for name in getattr(module, "__all__", None) or vars(module):
+            fn = getattr(module, name)
+            if (callable(fn) and not name.startswith(("_", "run_"))
+                    and getattr(fn, "__module__", "") == module.__name__
+                    and getattr(fn, "__code__", None) is not None
+                    and fn.__code__.co_varnames[:2] == ("spark", "base")):
+                found[name] = fn
     return found
-
-
-JOB_NAMES = {
-    "word_count_ranking", "file_inverted_index", "inverted_index_pairs", "document_frequency",
-    "word_count_per_file", "documents_word_count_ranking", "documents_inverted_index",
-    "member_log_join", "log_name_ip_projection", "active_member_names", "inactive_member_names",
-    "active_member_names_exact_counts", "inactive_member_names_exact_counts", "unknown_log_names",
-    "member_actions_by_state", "customer_event_join", "repeat_customer_sets", "lineitem_secondary_sort",
-    "access_log_ingest", "late_log_rows", "member_activity_summary", "member_timeline",
-    "pair_secondary_sort", "pair_secondary_sort_partitioned", "pair_line_quarantine",
-    "matrix_cell_totals", "matrix_sum", "matrix_product", "matrix_sum_then_product", "lineitem_matrix_product",
-}
