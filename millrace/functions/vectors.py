@@ -47,21 +47,6 @@ def array_norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
-def positional_dot(a: Column, b: Sequence[float], dim: int) -> Column:
-    """Dot product of an array column with a constant vector, unrolled by position."""
-    total = a.getItem(0) * F.lit(float(b[0]))
-    for p in range(1, dim):
-        total = total + a.getItem(p) * F.lit(float(b[p]))
-    return total
-
-
-def positional_norm(a: Column, dim: int) -> Column:
-    total = a.getItem(0) * a.getItem(0)
-    for p in range(1, dim):
-        total = total + a.getItem(p) * a.getItem(p)
-    return F.sqrt(total)
-
-
 def cosine_distance(dot: Column, norm_a: Column, norm_b: Column) -> Column:
     """``1 - a.b / (|a| |b|)``; null when either vector is all zero."""
     return F.when((norm_a == 0.0) | (norm_b == 0.0), F.lit(None).cast("double")).otherwise(

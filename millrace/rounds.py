@@ -70,3 +70,60 @@ class RoundStore:
         if self.schema:
             reader = reader.schema(self.schema)
         return reader.load(path)
+
+
+class ModelStore:
+    """Finished rounds of a small driver-side model (for example k centroids), as JSON files.
+
+    Round ``r`` is finished once ``<root>/round=<r>.json`` exists.  Each write
+    goes to a uniquely named file that is then renamed into place, which is
+    atomic on HDFS and similar file systems, so a reader never sees half a
+    model.  Floats are written in their shortest exact decimal form.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, r: int) -> str:
+        return f"{self.root}/round={r:04d}.json"
+
+    def finished(self, r: int) -> bool:
+        fs, path = _hadoop_fs(self.spark, self._path(r))
+        return bool(fs.exists(path))
+
+    def last_finished(self, upto: int, first: int = 0) -> int | None:
+        """Highest ``r <= upto`` with rounds ``first..r`` all finished, or ``None``."""
+        done = None
+        for r in range(first, upto + 1):
+            if not self.finished(r):
+                break
+            done = r
+        return done
+
+    def write(self, r: int, model) -> None:
+        import json
+
+        jvm = self.spark.sparkContext._jvm
+        fs, final = _hadoop_fs(self.spark, self._path(r))
+        staging = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.round={r:04d}-{uuid.uuid4().hex}.json")
+        out = fs.create(staging, False)
+        try:
+            out.write(bytearray(json.dumps(model).encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(staging, final) and not fs.exists(final):
+            raise OSError(f"could not publish round {r} to {final}")
+
+    def read(self, r: int):
+        import json
+
+        fs, path = _hadoop_fs(self.spark, self._path(r))
+        stream = fs.open(path)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text)
