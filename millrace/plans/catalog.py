@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import graph, kmeans, logs, matrix, pairs, relational, text
+from millrace.plans import graph, kmeans, knn, logs, matrix, pairs, relational, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (text, relational, logs, pairs, matrix, graph, kmeans)
+MODULES = (text, relational, logs, pairs, matrix, graph, kmeans, knn)
 
 
 def jobs() -> dict[str, Job]:
