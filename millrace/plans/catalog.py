@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import graph, kmeans, knn, logs, matrix, naive_bayes, pairs, relational, roundtrip, text
+from millrace.plans import approximate, graph, kmeans, knn, logs, matrix, naive_bayes, pairs, relational, roundtrip, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (text, relational, logs, pairs, matrix, graph, kmeans, knn, naive_bayes, roundtrip)
+MODULES = (approximate, text, relational, logs, pairs, matrix, graph, kmeans, knn, naive_bayes, roundtrip)
 
 
 def jobs() -> dict[str, Job]:
