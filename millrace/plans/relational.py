@@ -121,3 +121,16 @@ def lineitem_secondary_sort(spark: SparkSession, base: str) -> DataFrame:
     """All line items' (supplier, part) keys, sorted by supplier then part, nulls last."""
     items = load(spark, base, "lineitem", ["l_suppkey", "l_partkey"])
     return ops.secondary_sort(items, "l_suppkey", "l_partkey", nulls_last=True)
+
+
+def member_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Member deliveries merged into a table keyed by name, a later delivery replacing an earlier one.
+
+    Deliveries are ranked by their position in the input files (the order
+    in which they were delivered), so a conflicting re-delivery of a name
+    replaces the first one.
+    """
+    deliveries = load(spark, base, "members", ["name", "age", "state"]).withColumn(
+        "delivery", F.monotonically_increasing_id())
+    empty = spark.createDataFrame([], "name string, age int, state string")
+    return ops.upsert_by_key(empty, deliveries, ["name"], "delivery")
