@@ -14,6 +14,7 @@ nothing on and its rank is not redistributed, so ranks need not sum to one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -24,6 +25,9 @@ from millrace.rounds import RoundStore
 from millrace.session import cut_lineage
 
 
+EDGES_PER_PARTITION = 10_000
+
+
 def adjacency_from_lines(lines: DataFrame, node_col: str = "node", rank_col: str = "rank",
                          links_col: str = "links") -> tuple[DataFrame, DataFrame]:
     """Parse adjacency rows ``(node, rank, links)`` into ``(vertices, edges)``.
@@ -33,11 +37,13 @@ def adjacency_from_lines(lines: DataFrame, node_col: str = "node", rank_col: str
     are the listed nodes (a null rank starts at 0) plus every link target
     without a line of its own (starting at 0).
     """
+    # Copies of a node's line are identical, so a plain distinct (a hash
+    # aggregate) removes them.
     listed = lines.select(
         F.col(node_col).alias("node"),
         F.coalesce(F.col(rank_col).cast("double"), F.lit(0.0)).alias("rank"),
         F.col(links_col).alias("links"),
-    ).dropDuplicates(["node"])
+    ).distinct()
     edges = (
         listed.select(F.col("node").alias("src"), F.explode(F.split(F.col("links"), ",")).alias("piece"))
         .select("src", F.trim(F.col("piece")).alias("dst"))
@@ -86,7 +92,11 @@ class PageRankModel:
             raise ValueError(f"unknown teleport mode: {teleport}")
         self.damping = damping
         spark = vertices.sparkSession
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        # Enough partitions for about EDGES_PER_PARTITION edges each, at most
+        # the session's shuffle partitions: small graphs run few tasks per round.
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(1, min(limit, math.ceil(edges.count() / EDGES_PER_PARTITION)))
         out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
         self.links = (
             edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
@@ -107,6 +117,9 @@ class PageRankModel:
             .repartition(parts, "node")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        self.links.count()
+        self.base.count()
+        edges.unpersist()
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One round from ``(node, rank)`` to the next ``(node, rank)``."""
