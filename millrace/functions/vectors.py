@@ -1,12 +1,7 @@
-"""Vector expressions: validation, norms and cosine distance.
-
-Arithmetic is written as left-to-right sums over positions so that a distance
-is computed in the same order wherever it is evaluated.
-"""
+"""Vector validation expressions (the arithmetic lives in :mod:`millrace.functions.cosine`)."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,19 +31,3 @@ def is_valid_vector(features: Column | str, dim: int) -> Column:
 def is_zero_vector(features: Column | str) -> Column:
     f = F.col(features) if isinstance(features, str) else features
     return F.forall(f, lambda x: x == 0.0)
-
-
-def array_dot(a: Column, b: Column) -> Column:
-    """Sequential dot product of two equal-length double arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def array_norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
-
-
-def cosine_distance(dot: Column, norm_a: Column, norm_b: Column) -> Column:
-    """``1 - a.b / (|a| |b|)``; null when either vector is all zero."""
-    return F.when((norm_a == 0.0) | (norm_b == 0.0), F.lit(None).cast("double")).otherwise(
-        F.lit(1.0) - dot / (norm_a * norm_b)
-    )
