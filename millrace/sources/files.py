@@ -3,7 +3,8 @@
 A document corpus is a folder in which every file is one document and its
 relative file name is the document id.  Writing uses one directory per
 document name (Spark escapes and restores the name exactly), so names with
-blanks, '+', '/' or other special characters survive the round trip.
+blanks, '+', '/' or other special characters survive the round trip; the
+directory holds the document's lines as one or more consecutive part files.
 """
 
 from __future__ import annotations
@@ -14,17 +15,22 @@ from pyspark.sql import functions as F
 
 def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_col: str = "line",
                     order_col: str | None = "line_no") -> None:
-    """Write each distinct ``name_col`` as its own text file, lines in ``order_col`` order.
+    """Write each distinct ``name_col`` as a document folder of text lines, in ``order_col`` order.
 
-    A null line is written as an empty line.  Fails if ``path`` exists.
+    Rows are range-partitioned on (document, line), so each task writes a
+    contiguous run of documents and a document too large for one task is
+    split into several consecutive part files of its own folder instead of
+    landing on a single writer.  A null line is written as an empty line.
+    Fails if ``path`` exists.
     """
+    order = ["__doc"] + (["__ord"] if order_col else [])
     lines = df.select(
         F.col(name_col).alias("__doc"),
-        *( [F.col(order_col).alias("__ord")] if order_col else [] ),
+        *([F.col(order_col).alias("__ord")] if order_col else []),
         F.coalesce(F.col(line_col), F.lit("")).alias("value"),
     )
-    lines = lines.repartition("__doc")
-    lines = lines.sortWithinPartitions("__doc", *(["__ord"] if order_col else []))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     (
         lines.select("value", "__doc")
         .write.mode("errorifexists")
