@@ -214,7 +214,7 @@ def pagerank_until_stable(vertices: DataFrame, edges: DataFrame, tolerance: floa
         model.release()
 
 
-def rank_order(ranks: DataFrame, ascending: bool = True) -> DataFrame:
+def pagerank_ranking(ranks: DataFrame, ascending: bool = True) -> DataFrame:
     """All vertices as ``(rank, node)`` in numeric rank order, ties by node."""
     key = F.col("rank").asc() if ascending else F.col("rank").desc()
     return ranks.select("rank", "node").orderBy(key, F.col("node").asc())

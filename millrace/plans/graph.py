@@ -54,7 +54,7 @@ def _ranks(spark: SparkSession, base: str, teleport: str = "out_degree", state_d
 
 def pagerank_ranking(spark: SparkSession, base: str) -> DataFrame:
     """All vertices after 15 rounds as ``(rank, node)``, lowest rank first."""
-    return ops.rank_order(_ranks(spark, base))
+    return ops.pagerank_ranking(_ranks(spark, base))
 
 
 def run_pagerank_ranking(spark: SparkSession, lines_path: str, output_path: str, state_dir: str) -> None:
@@ -65,7 +65,7 @@ def run_pagerank_ranking(spark: SparkSession, lines_path: str, output_path: str,
     """
     vertices, edges = ops.adjacency_from_lines(spark.read.parquet(lines_path))
     ranks = ops.pagerank(vertices, edges, ROUNDS, state_dir=state_dir)
-    write_delimited(ops.rank_order(ranks), output_path)
+    write_delimited(ops.pagerank_ranking(ranks), output_path)
 
 
 def pagerank_uniform(spark: SparkSession, base: str) -> DataFrame:

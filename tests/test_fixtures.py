@@ -140,7 +140,7 @@ def test_pagerank_repeated_links_and_unlisted_sink(spark):
 
 def test_rank_order_is_numeric(spark):
     df = spark.createDataFrame([(10.0, "a"), (2.0, "b"), (0.0001, "c"), (0.5, "d")], "rank double, node string")
-    assert [r[0] for r in graph.rank_order(df).collect()] == [0.0001, 0.5, 2.0, 10.0]
+    assert [r[0] for r in graph.pagerank_ranking(df).collect()] == [0.0001, 0.5, 2.0, 10.0]
 
 
 def points(spark, data):
