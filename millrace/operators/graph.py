@@ -26,7 +26,6 @@ from millrace.session import cut_lineage
 
 
 EDGES_PER_PARTITION = 10_000
-MAX_BROADCAST_VERTICES = 2_000_000
 
 
 def adjacency_from_lines(lines: DataFrame, node_col: str = "node", rank_col: str = "rank",
@@ -119,18 +118,13 @@ class PageRankModel:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.links.count()
-        self.parts = parts
-        # Ranks are one row per vertex; below this bound they are broadcast to
-        # the cached links each round instead of being shuffled to them.
-        self.broadcast_ranks = self.base.count() <= MAX_BROADCAST_VERTICES
+        self.base.count()
         edges.unpersist()
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One round from ``(node, rank)`` to the next ``(node, rank)``."""
         share = F.col("rank") / F.col("out").cast("double") * F.col("m").cast("double")
         ranks = ranks.withColumnRenamed("node", "src")
-        if self.broadcast_ranks:
-            ranks = F.broadcast(ranks)
         inflow = (
             self.links.join(ranks, "src")
             .groupBy(F.col("dst").alias("node"))
