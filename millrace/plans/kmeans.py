@@ -9,7 +9,7 @@ from millrace.operators import kmeans as ops
 from millrace.operators.vectors import quarantine, valid_points
 from millrace.plans.common import load
 from millrace.rounds import ModelStore
-from millrace.session import scratch_path
+from millrace.session import cut_lineage, scratch_path
 from millrace.sources.delimited import write_delimited
 
 K = 5
@@ -20,8 +20,9 @@ EMBEDDING_DIM = 64
 
 
 def _points(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
+    """Valid, de-duplicated points, materialised once for seeding, every round and the labelling."""
     vectors = load(spark, base, "vectors", ["vec_id", "features", "label"], spread=True)
-    return valid_points(vectors, DIM, keep=keep)
+    return cut_lineage(valid_points(vectors, DIM, keep=keep))
 
 
 def _long_form(df: DataFrame) -> DataFrame:
@@ -117,6 +118,6 @@ def kmeans_converged(spark: SparkSession, base: str) -> DataFrame:
 def embeddings_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """k-means (k = 5, 20 rounds) on the 64-dimensional embeddings."""
     emb = load(spark, base, "embeddings", ["vec_id", "embedding"], spread=True)
-    points = valid_points(emb, EMBEDDING_DIM, features_col="embedding")
+    points = cut_lineage(valid_points(emb, EMBEDDING_DIM, features_col="embedding"))
     centroids = _fit(spark, points, EMBEDDING_DIM)
     return ops.kmeans_assign(points, centroids, EMBEDDING_DIM).select(F.col("id").alias("vec_id"), "cluster")
