@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import graph as ops
 from millrace.plans.common import load
 from millrace.rounds import RoundStore
-from millrace.session import scratch_path
+from millrace.session import cut_lineage, scratch_path
 from millrace.sources.delimited import write_delimited
 
 ROUNDS = 15
@@ -18,6 +18,12 @@ def _graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return ops.adjacency_from_lines(load(spark, base, "link_lines", ["node", "rank", "links"]))
 
 
+def _parsed_graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The graph parsed once and materialised, for jobs that read it many times."""
+    vertices, edges = _graph(spark, base)
+    return cut_lineage(vertices), cut_lineage(edges)
+
+
 def adjacency_edges(spark: SparkSession, base: str) -> DataFrame:
     """The directed edge list ``(src, dst)`` of the adjacency lines."""
     return _graph(spark, base)[1]
@@ -47,7 +53,7 @@ def pagerank_step(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ranks(spark: SparkSession, base: str, teleport: str = "out_degree", state_dir: str | None = None) -> DataFrame:
-    vertices, edges = _graph(spark, base)
+    vertices, edges = _parsed_graph(spark, base)
     state_dir = state_dir or scratch_path(spark, "pagerank")
     return ops.pagerank(vertices, edges, ROUNDS, teleport=teleport, state_dir=state_dir)
 
@@ -82,7 +88,7 @@ def pagerank_top_nodes(spark: SparkSession, base: str, top: int = 100) -> DataFr
 
 def pagerank_converged(spark: SparkSession, base: str) -> DataFrame:
     """Ranks iterated until no vertex moves by more than 1e-10 (at most 200 rounds)."""
-    vertices, edges = _graph(spark, base)
+    vertices, edges = _parsed_graph(spark, base)
     ranks, rounds = ops.pagerank_until_stable(vertices, edges, tolerance=1e-10, max_rounds=200)
     return ranks.select("node", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
