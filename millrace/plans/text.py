@@ -30,14 +30,10 @@ def word_count_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def run_word_count_ranking(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Rank the words of a line table at ``input_path``; write ``n<TAB>word`` lines."""
-    lines = ensure_lines(spark.read.parquet(input_path).select("line"))
+    lines = ensure_parallelism(spark.read.parquet(input_path).select("line"))
     write_delimited(ops.word_frequency_rank(ops.word_count(lines, "line")), output_path)
 
 
-def ensure_lines(df: DataFrame) -> DataFrame:
-    return ensure_parallelism(df)
-
-
 def file_inverted_index(spark: SparkSession, base: str) -> DataFrame:
     """For every term, the sorted distinct file names whose lines contain it."""
     lines = load(spark, base, "text_lines", ["file_name", "line"], spread=True)
@@ -46,7 +42,7 @@ def file_inverted_index(spark: SparkSession, base: str) -> DataFrame:
 
 def run_file_inverted_index(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the file index as ``term<TAB>file,file`` lines."""
-    lines = ensure_lines(spark.read.parquet(input_path).select("file_name", "line"))
+    lines = ensure_parallelism(spark.read.parquet(input_path).select("file_name", "line"))
     write_delimited(ops.inverted_index(lines, "file_name", "line", "term", "file_names"), output_path)
 
 
