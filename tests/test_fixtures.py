@@ -286,3 +286,20 @@ def test_hot_key_join_matches_plain_join(spark):
     assert sorted(rows(skew_join(big, small, ["k"], hot_rows=100))) == plain
     left = sorted(rows(skew_join(big, small, ["k"], "left", hot_rows=100)), key=str)
     assert left == sorted(rows(big.join(small, "k", "left")), key=str)
+
+
+def test_upsert_later_delivery_wins(spark):
+    table = spark.createDataFrame([("ann", 30, "NY"), ("bob", 41, "CA")], "name string, age int, state string")
+    updates = spark.createDataFrame([("bob", 42, "WA", 1), ("cy", 25, None, 2), ("bob", 43, "OR", 3)],
+                                    "name string, age int, state string, delivery long")
+    got = sorted(rows(relational.upsert_by_key(table, updates, ["name"], "delivery")))
+    assert got == [("ann", 30, "NY"), ("bob", 43, "OR"), ("cy", 25, None)]
+
+
+def test_pagerank_until_stable_reaches_the_fixed_point(spark):
+    v, e = square_graph(spark)
+    # A lower damping converges in a few dozen rounds; the stopping rule is the same.
+    stable, rounds = graph.pagerank_until_stable(v, e, tolerance=1e-10, max_rounds=200, damping=0.5)
+    fixed = {r["node"]: r["rank"] for r in graph.pagerank(v, e, rounds + 30, damping=0.5).collect()}
+    assert rounds < 200
+    assert all(abs(r["rank"] - fixed[r["node"]]) < 1e-10 for r in stable.collect())
