@@ -34,6 +34,8 @@ EXACT = "decimal(38,0)"
 # Products whose natural logarithm stays below this fit comfortably in 38 digits.
 EXACT_LOG_LIMIT = 36 * math.log(10)
 MAX_CLASSES = 10_000
+# The smoothed rule scores every class in one expression per row.
+MAX_PROBABILITY_CLASSES = 256
 
 
 def naive_bayes_train(examples: DataFrame, features_col: str = "features", label_col: str = "label") -> DataFrame:
@@ -130,6 +132,9 @@ def _predict_counts(rows: DataFrame, model: DataFrame, id_col: str, features_col
 def _predict_probability(rows: DataFrame, model: DataFrame, alpha: float, id_col: str, features_col: str,
                          max_broadcast_rows: int) -> DataFrame:
     classes = _classes(model)
+    if len(classes) > MAX_PROBABILITY_CLASSES:
+        raise ValueError(f"the probability rule scores at most {MAX_PROBABILITY_CLASSES} classes, "
+                         f"found {len(classes)}; use the counts rule")
     total = float(sum(n for _, n in classes))
     width = model.where(F.col("pos").isNotNull()).groupBy("pos").agg(F.count_distinct("value").alias("v")).collect()
     distinct_values = {int(r["pos"]): int(r["v"]) for r in width}
