@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import dart_minhash as darts
@@ -182,3 +182,20 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, class_id)`` of every document: which ones say nearly the same."""
     return near_duplicate_classes(read_table(spark, base, "documents", ["doc_id", "text"])).select("doc_id", "class_id")
+
+
+def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near-duplicates, with its columns unchanged; rows without a text all stay.
+
+    The row with the class's smallest id stays.  Of rows that share this id, or
+    of a class without ids, it is the one with the smallest text, then the
+    smallest hash of its columns.
+    """
+    name, row, best = (free_name(df, n) for n in ("_class", "_row", "_best"))
+    classes = near_duplicate_classes(df, id_col, text_col, name)
+    chosen = Window.partitionBy(name).orderBy(*[F.col(f"`{c}`") for c in (text_col,)], row)
+    candidates = classes.where(F.col(id_col).eqNullSafe(F.col(name))).withColumn(
+        row, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    with_text = candidates.where(F.col(text_col).isNotNull()).withColumn(best, F.row_number().over(chosen)).where(
+        F.col(best) == 1)
+    return with_text.select(*df.columns).union(df.where(F.col(text_col).isNull()))
