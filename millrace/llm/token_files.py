@@ -33,7 +33,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens in a block; a longer document has a block of its own.
 BLOCK = 1_000_000
-_CHUNK = re.compile(r"[ \t\n\r]+")
+#: Texts encoded together.
+_TEXTS = 200
+#: Control characters that str.split() takes for white space, but tokenizers don't.
+_NOT_SPACE = re.compile("[\x1c-\x1f]")
+_SPACE = re.compile(r"[ \t\n\r]+")
 #: Lengths of the four numbers behind each control byte.
 _LENGTHS = np.array([[(control >> 2 * k & 3) + 1 for k in range(4)] for control in range(256)], np.uint8)
 
@@ -58,26 +62,38 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids by a tokenizer whose split never joins what white space parts.
+    """Ids by a tokenizer that lower-cases and whose split never joins what white space parts.
 
-    Each run of text between white space is encoded once and remembered.
+    Each run of text between white space is encoded once and remembered.  New
+    ones are encoded together, with a mark between them that has an id of its own.
     """
 
-    def __init__(self, tokenizer, most: int = 400_000):
-        self._tokenizer, self._most, self._known = tokenizer, most, {"": b""}
-
-    def encode(self, text: str) -> np.ndarray:
-        chunks = _CHUNK.split(text)
-        known = self._known
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
+    def __init__(self, tokenizer, most: int = 1_000_000, mark: str = "1"):
+        self._tokenizer, self._most, self._known, self._mark = tokenizer, most, {}, mark
+        (self._mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
+
+    def _learn(self, new: list[str]) -> None:
+        together = [c for c in new if self._mark not in c]
+        joined = f" {self._mark} ".join(together)
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self._mark_id)
+        if together and len(ends) == len(together) - 1:
+            packed, starts = ids.tobytes(), [0, *(4 * (ends + 1)).tolist()]
+            self._known.update(zip(together, (packed[i:j] for i, j in zip(
+                starts, [*(4 * ends).tolist(), len(packed)], strict=True)), strict=True))
+            new = [c for c in new if self._mark in c]
+        for chunk, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [(t.lower() if t.isascii() else t).split() if not _NOT_SPACE.search(t) else _SPACE.split(t) for t in texts]
+        new = set().union(*parts).difference(self._known)
+        if len(self._known) + len(new) > self._most:
+            self._known.clear()
+            new = set().union(*parts)
         if new:
-            if len(known) + len(new) > self._most:
-                known.clear()
-                known[""] = b""
-                new = [c for c in dict.fromkeys(chunks) if c]
-            for chunk, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4")
+            self._learn(list(new))
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4") for chunks in parts]
 
 
 @cache
@@ -93,32 +109,27 @@ def _encoder(file_name: str) -> WordEncoder:
 
 
 def _tokenize(file_name: str, end_id: int) -> Callable:
-    """Rows (id, text) to rows (id, n_tokens, tokens), the tokens packed as they are."""
+    """Rows (id, text) to rows (id, n_tokens, tokens), the tokens as 32-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file_name)
         for batch in batches:
             sizes, packed = [], []
-            for text in batch.column(1):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))
-                sizes.append(len(ids))
-                packed.append(b"".join(pack(ids)))
+            for start in range(0, len(batch), _TEXTS):
+                for ids in encoder.encode([t or "" for t in batch.column(1)[start:start + _TEXTS].to_pylist()]):
+                    sizes.append(len(ids) + 1)
+                    packed.append(np.append(ids, np.uint32(end_id)).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "tokens"])
 
     return run
 
 
-def _numbers(packed: bytes, count: int) -> np.ndarray:
-    controls = -(-count // 4)
-    return unpack(packed[:controls], packed[controls:], count)
-
-
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for size, packed in zip(batch.column(0), batch.column(1), strict=True):
-            found = np.bincount(_numbers(packed.as_py(), size.as_py()))
+        for packed in batch.column(0):
+            found = np.bincount(np.frombuffer(packed.as_py(), "<u4"))
             if len(found) > len(counts):
                 counts = np.pad(counts, (0, len(found) - len(counts)))
             counts[:len(found)] += found
@@ -144,7 +155,7 @@ def _blocks(rank_of: np.ndarray) -> Callable:
             for doc, size, packed in zip(*batch.columns, strict=True):
                 docs.append(doc.as_py())
                 sizes.append(size.as_py())
-                parts.append(rank_of[_numbers(packed.as_py(), sizes[-1])])
+                parts.append(rank_of[np.frombuffer(packed.as_py(), "<u4")])
                 held += sizes[-1]
                 if held >= BLOCK:
                     yield block()
@@ -161,15 +172,15 @@ def write_token_files(df: DataFrame, tokenizer_path: str, path: str, end_id: int
 
     A null or empty text is ``end_id`` alone.  Documents are in ascending order
     of their id, null first; rows of one id are in no fixed order.  The texts
-    are encoded once, where they are read; only packed ids are sorted.
+    are encoded once, where they are read; only ids are sorted.
     """
     spark = df.sparkSession
     spark.sparkContext.addFile(tokenizer_path)
     encoded = stored(df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        _tokenize(tokenizer_path.rsplit("/", 1)[-1], end_id), "doc_id long, n_tokens long, tokens binary"), "packed-tokens")
+        _tokenize(tokenizer_path.rsplit("/", 1)[-1], end_id), "doc_id long, n_tokens long, tokens binary"), "tokens")
 
     # One row for each id of the vocabulary.
-    counts = encoded.select("n_tokens", "tokens").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("tokens").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = [row.id for row in counts.orderBy(F.desc("n"), "id").select("id").collect()]
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
