@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.byte_bpe import encode_texts
-from millrace.llm.common import stored
+from millrace.llm.common import stored, tokenizer_file
 from millrace.llm.host_quality import keep_good_documents
 from millrace.llm.near_duplicates import keep_one_of_each
 from millrace.llm.source_mixing import mixed_documents
@@ -31,7 +29,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every whole text, by the vocabulary in the folder ``TOKENIZER_DIR``."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -24,6 +24,7 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.common import tokenizer_file
 from millrace.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -165,6 +166,6 @@ def token_digests(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
         id_col, "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def document_token_digests(spark: SparkSession, base: str, ranks_path: str) -> DataFrame:
-    """The token fingerprints of every document."""
-    return token_digests(read_table(spark, base, "documents"), ranks_path)
+def document_token_digests(spark: SparkSession, base: str, ranks_path: str | None = None) -> DataFrame:
+    """The token fingerprints of every document, by default with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    return token_digests(read_table(spark, base, "documents"), ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))

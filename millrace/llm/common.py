@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def word_count(text: str | Column) -> Column:
     """Number of words of a text; 0 for null."""
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.regexp_count(column, F.lit(r"[^ \t-\r]++")), F.lit(0)).cast("long")
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -165,17 +165,14 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     without any id gets null.  A column named ``output`` is replaced.
     """
     df = df.drop(output)
-    key, node, part = (free_name(df, n) for n in ("_key", "_node", "_class"))
+    key, node = free_name(df, "_key"), free_name(df, "_node")
     keyed = df.withColumn(key, text_key(text_col))
-    classes = connected_components(near_duplicate_links(
-        keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text"))))
-    names = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(output)).join(
-        classes.select(F.col("node").alias(key), F.col("component").alias(part)), key, "left").withColumn(
-        part, F.coalesce(part, key))
-    names = stored(names, "class-members")
-    least = names.groupBy(part).agg(F.min(output).alias(output))
-    names = names.select(F.col(key).alias(node), part).join(least, part).select(node, output)
-    return keyed.join(names, F.col(key) == F.col(node), "left").withColumn(
+    links = near_duplicate_links(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
+    texts = keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("node")).agg(F.min(id_col).alias("least"))
+    texts = stored(texts.join(connected_components(links), "node", "left").select(
+        "node", "least", F.coalesce("component", "node").alias("component")), "class-members")
+    names = texts.select("node", "component").join(texts.groupBy("component").agg(F.min("least").alias(output)), "component")
+    return keyed.join(names.select(F.col("node").alias(node), output), F.col(key) == F.col(node), "left").withColumn(
         output, F.when(F.col(key).isNull(), F.col(id_col)).otherwise(F.col(output))).drop(key, node)
 
 

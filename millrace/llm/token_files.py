@@ -25,7 +25,7 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.common import stored
+from millrace.llm.common import stored, tokenizer_file
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -229,8 +229,12 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def document_token_files(spark: SparkSession, base: str, tokenizer_path: str, end_id: int = 2) -> DataFrame:
-    """Write the token files of all documents, read them back and return each document's place, length and checksum."""
+def document_token_files(spark: SparkSession, base: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token files of all documents, read them back and return each document's place, length and checksum.
+
+    The tokenizer is by default the one in the folder ``TOKENIZER_DIR``.
+    """
+    tokenizer_path = tokenizer_path or tokenizer_file("word_bpe_49k.json")
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), tokenizer_path, path, end_id)
     return read_token_files(spark, path).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
