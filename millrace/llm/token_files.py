@@ -33,8 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens in a block; a longer document has a block of its own.
 BLOCK = 1_000_000
+#: Up to this letter, lower case and normal forms leave letters as letters.
+_PLAIN = "\u012f"
 #: Texts encoded together.
-_TEXTS = 200
+_TEXTS = 100
 #: Control characters that str.split() takes for white space, but tokenizers don't.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[ \t\n\r]+")
@@ -64,15 +66,23 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class WordEncoder:
     """Ids by a tokenizer that lower-cases and whose split never joins what white space parts.
 
-    Each run of text between white space is encoded once and remembered.  New
-    ones are encoded together, with a mark between them that has an id of its own.
+    Each run of text between white space is encoded once and remembered for as
+    long as it is used now and then.  New ones are encoded together, with a mark
+    between them that has an id of its own.  A stop after a word is a token by
+    itself, so the word may be known already.
     """
 
-    def __init__(self, tokenizer, most: int = 1_000_000, mark: str = "1"):
-        self._tokenizer, self._most, self._known, self._mark = tokenizer, most, {}, mark
+    def __init__(self, tokenizer, most: int = 500_000, mark: str = "1"):
+        self._tokenizer, self._half, self._mark = tokenizer, most // 2, mark
+        self._known, self._older = {}, {}
         (self._mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
+        self._stops = {stop: self._ids([stop])[0] for stop in ".,;:!?"}
 
-    def _learn(self, new: list[str]) -> None:
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self._tokenizer.encode_batch_fast(
+            chunks, add_special_tokens=False)]
+
+    def _encode(self, new: list[str]) -> None:
         together = [c for c in new if self._mark not in c]
         joined = f" {self._mark} ".join(together)
         ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
@@ -82,17 +92,37 @@ class WordEncoder:
             self._known.update(zip(together, (packed[i:j] for i, j in zip(
                 starts, [*(4 * ends).tolist(), len(packed)], strict=True)), strict=True))
             new = [c for c in new if self._mark in c]
-        for chunk, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+        self._known.update(zip(new, self._ids(new), strict=True))
+
+    def _learn(self, new: set[str]) -> None:
+        words, new_words = [], set()
+        for chunk in new:
+            if chunk in self._older:
+                self._known[chunk] = self._older[chunk]
+                continue
+            word, stop = chunk[:-1], chunk[-1]
+            if stop not in self._stops or not word.isalpha() or max(word) > _PLAIN:
+                word, stop = chunk, ""
+            word = word.lower() if word.isascii() else word
+            if word != chunk:
+                words.append((chunk, word, stop))
+            if word not in self._known:
+                if word in self._older:
+                    self._known[word] = self._older[word]
+                else:
+                    new_words.add(word)
+        if new_words:
+            self._encode(list(new_words))
+        for chunk, word, stop in words:
+            self._known[chunk] = self._known[word] + (self._stops[stop] if stop else b"")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [(t.lower() if t.isascii() else t).split() if not _NOT_SPACE.search(t) else _SPACE.split(t) for t in texts]
+        if len(self._known) > self._half:
+            self._known, self._older = {}, self._known
+        parts = [t.split() if not _NOT_SPACE.search(t) else [c for c in _SPACE.split(t) if c] for t in texts]
         new = set().union(*parts).difference(self._known)
-        if len(self._known) + len(new) > self._most:
-            self._known.clear()
-            new = set().union(*parts)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4") for chunks in parts]
 
 
