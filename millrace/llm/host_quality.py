@@ -121,7 +121,9 @@ def judge_measured(measured: DataFrame, host_col: str = "source", measures: str
                    output: str = "quality", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Replace the struct ``measures`` of a stored table by the verdict struct ``output``."""
     host, rate = free_name(measured, "_host"), free_name(measured, "_rate")
-    rates = host_rates(measured, host_col, measures).select(F.col("host").alias(host), F.col("rate").alias(rate))
+    # Stored, so that Spark knows the size and need not shuffle documents to join them.
+    rates = stored(host_rates(measured, host_col, measures), "host-rates").select(
+        F.col("host").alias(host), F.col("rate").alias(rate))
     m = F.col(measures)
     verdict = F.struct(m.alias("measures"), fails_base(m).alias("base_failed"), F.col(rate).alias("host_rate"),
                        (~fails_base(m) & (F.col(rate) <= max_rate)).alias("kept"))

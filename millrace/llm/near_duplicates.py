@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 THRESHOLD = 0.8
 # (bands, rows in each).  Either level finds more than 99.9 % of the pairs at the threshold.
-LEVELS = ((24, 6), (100, 12))
+LEVELS = ((18, 5), (100, 12))
 # Shingles signed together; it bounds the memory of a task, whatever the batch.
 _AT_ONCE = 20_000
 
@@ -105,10 +105,10 @@ def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def _may_link(a: Column, b: Column, size: int, threshold: float) -> Column:
-    """Whether two texts' bits agree as often as those of a linked pair do, but for one in 30,000."""
+    """Whether two texts' bits agree as often as those of a linked pair do, but for one in 700."""
     differ = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(-(-size // 64))), F.lit(0))
     expected = (1 - threshold) / 2
-    return differ <= size * expected + 4 * (size * expected * (1 - expected)) ** 0.5
+    return differ <= size * expected + 3 * (size * expected * (1 - expected)) ** 0.5
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
@@ -122,22 +122,33 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return members.select("bucket", "key").join(centres, "bucket")
 
 
-def near_duplicate_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Confirmed links ``(a, b)`` between the keys of different texts that join up every class.
+def _merged(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``(node, component)`` once new links join the classes there are."""
+    if classes is None:
+        return connected_components(links)
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("node").alias(end), F.col("component").alias("to")), end, "left").withColumn(
+            end, F.coalesce("to", end)).drop("to")
+    stars = classes.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.union(links.where("a != b").distinct()))
 
-    ``texts`` has the columns ``key`` and ``text``; rows may repeat.
+
+def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``(node, component)``: the class of every text that has a near-duplicate among the other texts.
+
+    ``texts`` has the columns ``key`` and ``text``; rows may repeat.  Texts and
+    classes are named by keys.
     """
     texts = texts.where("text is not null")
-    links = None
+    classes = None
     for bands, rows in LEVELS:
         signed = _signed(texts, bands, rows)
         members = stored(_buckets(signed), "bucket-members")
         spokes = _confirm(members.where("key != centre").select(
             F.col("key").alias("a"), F.col("centre").alias("b")).distinct(), texts)
-        found = spokes.where(F.col("similarity") >= threshold).select("a", "b")
-        links = found if links is None else links.union(found)
+        classes = _merged(classes, spokes.where(F.col("similarity") >= threshold).select("a", "b"))
         # Buckets that still hold several classes are open.
-        placed = members.join(connected_components(links), F.col("key") == F.col("node"), "left").join(
+        placed = members.join(classes, F.col("key") == F.col("node"), "left").join(
             spokes.withColumnsRenamed({"a": "key", "b": "centre"}), ["key", "centre"], "left").select(
             "bucket", "key", F.coalesce("component", "key").alias("class"),
             F.when(F.col("key") != F.col("centre"), 1 - F.col("similarity")).alias("far"))
@@ -153,7 +164,7 @@ def near_duplicate_links(texts: DataFrame, threshold: float = THRESHOLD) -> Data
                   & (F.abs(F.col("a.far") - F.col("b.far")) <= 1 - threshold + 1e-9)
                   & _may_link(F.col("a.bits"), F.col("b.bits"), bands * rows, threshold))
     rest = _confirm(left.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), texts)
-    return links.union(rest.where(F.col("similarity") >= threshold).select("a", "b"))
+    return _merged(classes, rest.where(F.col("similarity") >= threshold).select("a", "b"))
 
 
 def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -167,9 +178,9 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     df = df.drop(output)
     key, node = free_name(df, "_key"), free_name(df, "_node")
     keyed = df.withColumn(key, text_key(text_col))
-    links = near_duplicate_links(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
+    linked = linked_texts(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
     texts = keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("node")).agg(F.min(id_col).alias("least"))
-    texts = stored(texts.join(connected_components(links), "node", "left").select(
+    texts = stored(texts.join(linked, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component")), "class-members")
     names = texts.select("node", "component").join(texts.groupBy("component").agg(F.min("least").alias(output)), "component")
     return keyed.join(names.select(F.col("node").alias(node), output), F.col(key) == F.col(node), "left").withColumn(

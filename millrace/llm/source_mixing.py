@@ -62,10 +62,11 @@ def mixing_limits(documents: DataFrame, weigh=weights_by_name, rounds: int = ROU
     queue = documents.where("size > 0").withColumn("part", F.shiftright("place", 64 - _PARTS.bit_length() + 1))
     parts = queue.groupBy("source", "part").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("part")) - F.col("words")
-    parts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"), before.alias("before"))
+    parts = parts.withColumn("before", before).join(sources.select(
+        F.col("source").alias("s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("s"))).select(
+        "s", F.col("part").alias("p"), "before", "source_size", "target")
     within = F.sum("size").over(Window.partitionBy("source", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
     queue = queue.withColumn("within", within).join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    queue = queue.join(sources.select(F.col("source").alias("t"), "source_size", "target"), F.col("source").eqNullSafe(F.col("t")))
     finish = F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)),
                          lambda r: (r * F.col("source_size") + F.col("before") + F.col("within")) / F.col("target"))
     queue = stored(queue.where("target > 0").select("source", "size", "place", finish.alias("finish")), "mixing-queue")
@@ -89,8 +90,9 @@ def mixing_limits(documents: DataFrame, weigh=weights_by_name, rounds: int = ROU
             F.lit(end[0]).alias("finish"), F.lit(end[1]).alias("place"))
     limits = queue.groupBy(F.col("source").alias("t")).agg(
         F.array(*[F.max(F.when(taken(r), F.col("place"))) for r in range(rounds)]).alias("limits"))
-    return sources.join(limits, F.col("source").eqNullSafe(F.col("t")), "left").select(
-        "source", "source_size", "target", "limits")
+    # Stored, so that Spark knows the size and need not shuffle documents to join them.
+    return stored(sources.join(limits, F.col("source").eqNullSafe(F.col("t")), "left").select(
+        "source", "source_size", "target", "limits"), "mixing-limits")
 
 
 def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
