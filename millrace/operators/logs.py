@@ -20,7 +20,12 @@ def split_usable(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFra
     return df.where(ok), df.where(~ok)
 
 
+def as_utc(column: str) -> F.Column:
+    """A timestamp without time zone read as UTC, whatever the session's time zone."""
+    return F.concat(F.col(column).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def delay_seconds(ts: str = "ts", received: str = "received_at") -> F.Column:
     """Whole seconds from ``ts`` to ``received``, rounded down."""
-    micros = F.unix_micros(F.col(received).cast("timestamp")) - F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = F.unix_micros(as_utc(received)) - F.unix_micros(as_utc(ts))
     return F.floor(micros / F.lit(1_000_000)).cast("long")

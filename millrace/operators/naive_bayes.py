@@ -111,16 +111,18 @@ def _predict_counts(rows: DataFrame, model: DataFrame, id_col: str, features_col
         F.struct(
             (log_score >= EXACT_LOG_LIMIT).alias("big"),
             F.when(log_score < EXACT_LOG_LIMIT, exact).alias("exact"),
-            log_score.alias("log"),
+            # Set only where it decides; rounded, since equal products may differ in the last digits.
+            F.when(log_score >= EXACT_LOG_LIMIT, F.round(log_score, 9)).alias("log"),
         ).alias("key"),
+        log_score.alias("log_score"),
     )
     neg = F.struct(
         (~F.col("key.big")).alias("a"), (-F.col("key.exact")).alias("b"), (-F.col("key.log")).alias("c"),
-        F.col("label").alias("label"),
+        F.col("label").alias("label"), F.col("log_score").alias("log_score"),
     )
     best = scored.groupBy("id").agg(F.min(neg).alias("best")).select(
         "id", F.col("best.label").alias("prediction"),
-        F.exp(-F.col("best.c")).alias("score"))
+        F.exp(F.col("best.log_score")).alias("score"))
     # A query without non-null values scores n(c) for every class: the largest class wins.
     prior = sorted(classes, key=lambda c: (-c[1], c[0]))[0] if classes else (None, None)
     empty = queries.where(F.col("needed") == 0).select(

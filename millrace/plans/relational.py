@@ -44,6 +44,12 @@ def log_name_ip_projection(spark: SparkSession, base: str) -> DataFrame:
     return ops.project_columns(log, ["name", "ip"], join_with=":", name="value")
 
 
+def run_log_name_ip_projection(spark: SparkSession, log_path: str, output_path: str) -> None:
+    """Write ``name:ip`` for every log row as text lines; fail if ``output_path`` exists."""
+    log = spark.read.parquet(log_path)
+    write_delimited(ops.project_columns(log, ["name", "ip"], join_with=":", name="value"), output_path)
+
+
 def _member_names(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "members", ["name"])
 
@@ -126,11 +132,11 @@ def lineitem_secondary_sort(spark: SparkSession, base: str) -> DataFrame:
 def member_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Member deliveries merged into a table keyed by name, a later delivery replacing an earlier one.
 
-    Deliveries are ranked by their position in the input files (the order
-    in which they were delivered), so a conflicting re-delivery of a name
-    replaces the first one.
+    Deliveries are ranked by the time their file was written, the file's name
+    and the position in it, so a conflicting re-delivery of a name replaces the
+    first one.
     """
-    deliveries = load(spark, base, "members", ["name", "age", "state"]).withColumn(
-        "delivery", F.monotonically_increasing_id())
+    deliveries = load(spark, base, "members").select("name", "age", "state", F.struct(
+        "_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index").alias("delivery"))
     empty = spark.createDataFrame([], "name string, age int, state string")
     return ops.upsert_by_key(empty, deliveries, ["name"], "delivery")

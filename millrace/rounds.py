@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,7 +36,7 @@ class RoundStore:
 
     def finished_path(self, r: int) -> str | None:
         """Path of a finished attempt of round ``r``, or ``None``."""
-        fs, base = _hadoop_fs(self.spark, self._round_dir(r))
+        fs, base = hadoop_path(self.spark, self._round_dir(r))
         if not fs.exists(base):
             return None
         for status in fs.listStatus(base):
@@ -89,7 +90,7 @@ class ModelStore:
         return f"{self.root}/round={r:04d}.json"
 
     def finished(self, r: int) -> bool:
-        fs, path = _hadoop_fs(self.spark, self._path(r))
+        fs, path = hadoop_path(self.spark, self._path(r))
         return bool(fs.exists(path))
 
     def last_finished(self, upto: int, first: int = 0) -> int | None:
@@ -105,7 +106,7 @@ class ModelStore:
         import json
 
         jvm = self.spark.sparkContext._jvm
-        fs, final = _hadoop_fs(self.spark, self._path(r))
+        fs, final = hadoop_path(self.spark, self._path(r))
         staging = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.round={r:04d}-{uuid.uuid4().hex}.json")
         out = fs.create(staging, False)
         try:
@@ -118,7 +119,7 @@ class ModelStore:
     def read(self, r: int):
         import json
 
-        fs, path = _hadoop_fs(self.spark, self._path(r))
+        fs, path = hadoop_path(self.spark, self._path(r))
         stream = fs.open(path)
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(

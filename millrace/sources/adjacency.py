@@ -10,11 +10,11 @@ from millrace.sources.delimited import read_lines
 
 
 def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
-    """``(node, rank, links)`` rows from text lines; a missing links field means no links."""
+    """``(node, rank, links)`` rows from text lines; a missing links field means no links, an empty rank null."""
     fields = F.split(F.col("value"), "\t")
     return lines.select(
         F.get(fields, 0).alias("node"),
-        F.get(fields, 1).cast("double").alias("rank"),
+        F.get(fields, 1).try_cast("double").alias("rank"),
         F.get(fields, 2).alias("links"),
     )
 

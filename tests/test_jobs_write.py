@@ -27,6 +27,15 @@ def test_word_count_ranking_writes_ranked_lines(spark, data_dir, scratch):
         text.run_word_count_ranking(spark, src(data_dir, "text_lines"), out)
 
 
+def test_projection_writes_a_line_for_each_log_row(spark, data_dir, scratch):
+    out = os.path.join(scratch, "projection")
+    relational.run_log_name_ip_projection(spark, src(data_dir, "access_log"), out)
+    assert sorted(lines(spark, out)) == sorted(r[0] for r in relational.log_name_ip_projection(
+        spark, os.path.join(data_dir, "sf0.001")).collect())
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        relational.run_log_name_ip_projection(spark, src(data_dir, "access_log"), out)
+
+
 def test_file_index_lines(spark, data_dir, scratch):
     out = os.path.join(scratch, "index")
     text.run_file_inverted_index(spark, src(data_dir, "text_lines"), out)
