@@ -178,7 +178,10 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     # Every block of vectors with every block of queries, each pair under a key of its own.
     n_index, n_chunks = index.count(), chunks.count()
-    place = lambda name: F.row_number().over(Window.orderBy(name)) - 1  # noqa: E731 - a row for each block
+
+    def place(name: str) -> Column:
+        return F.row_number().over(Window.orderBy(name)) - 1  # over one row for each block
+
     index = index.join(index.select("block", place("block").alias("i")), "block").withColumn(
         "j", F.explode(F.sequence(F.lit(0), F.lit(max(n_chunks, 1) - 1))))
     chunks = chunks.join(chunks.select("chunk", place("chunk").alias("j")), "chunk").withColumn(

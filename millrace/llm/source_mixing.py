@@ -78,16 +78,19 @@ def mixing_limits(documents: DataFrame, weigh=weights_by_name, rounds: int = ROU
         "until", F.sum("words").over(Window.orderBy("tick")))
     budget = sources.agg(F.sum("target")).first()[0] or 0.0
     last = ticks.where(F.col("until") > budget + 0.5).orderBy("tick").first()
-    if last is None:
-        end = F.lit(True)
-        taken = lambda r: end
-    else:
+    end = None
+    if last is not None:
         ordered = sent.where(F.col("tick") == last.tick).withColumn(
             "until", F.sum("size").over(Window.orderBy("finish", "place")) + (last.until - last.words))
         end = ordered.where(F.col("until") <= budget + 0.5).agg(F.max(F.struct("finish", "place"))).first()[0]
         end = (last.tick / _TICKS, -(2**63)) if end is None else end
-        taken = lambda r: F.struct(F.get("finish", F.lit(r)).alias("finish"), F.col("place")) <= F.struct(
+
+    def taken(r: int) -> Column:
+        if end is None:
+            return F.lit(True)
+        return F.struct(F.get("finish", F.lit(r)).alias("finish"), F.col("place")) <= F.struct(
             F.lit(end[0]).alias("finish"), F.lit(end[1]).alias("place"))
+
     limits = queue.groupBy(F.col("source").alias("t")).agg(
         F.array(*[F.max(F.when(taken(r), F.col("place"))) for r in range(rounds)]).alias("limits"))
     # Stored, so that Spark knows the size and need not shuffle documents to join them.
