@@ -21,7 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LOW = np.uint64(0xFFFFFFFF)
+_LOW_BITS = np.uint64(24)
+_LOW = np.uint64(0xFFFFFF)
+_TICKS = 2**40
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def unit(x: np.ndarray) -> np.ndarray:
     """Hashes as numbers in (0, 1]."""
-    return ((x >> np.uint64(11)).astype(np.float64) + 1.0) * 2.0**-53
+    return ((x >> _LOW_BITS).astype(np.float64) + 1.0) * 2.0**-40
 
 
 class _WordHashes(dict):
@@ -77,47 +79,69 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _throw(elements, weights, owner, limit, size):
-    """All darts inside the strips up to each owner's time limit: (slot, time, dart)."""
-    slots, times, darts = [], [], []
+    """All darts inside the strips up to each owner's time limit: (slot, time left at the hit, dart).
+
+    Times are whole ticks, so that sums over many elements stay exact.
+    """
+    slots, lefts, darts = [], [], []
     low, high = 0.0, 1.0
     while len(elements):
         # One part of the strips at a time: [0, 1), [1, 2), [2, 4), [4, 8) ...
+        part = high - low
         state = mix(elements ^ mix(np.full(1, int(high), np.uint64)))
-        who, weight, now = owner, weights, np.zeros(len(elements))
-        while len(state):
-            state = state + _STEP
-            dart = mix(state)
-            now = now - np.log(unit(dart)) / (high - low)
-            on = now <= limit[who]
-            state, who, weight, now, dart = state[on], who[on], weight[on], now[on], dart[on]
-            place = mix(dart)
-            inside = low + (high - low) * unit(place) <= weight if high > 1 or weights.min() < 1 else slice(None)
-            slots.append(who[inside] * size + ((place[inside] & _LOW) * np.uint64(size) >> np.uint64(32)).astype(np.int64))
-            times.append(now[inside])
-            darts.append(dart[inside])
+        left = (limit[owner] * (part * _TICKS)).astype(np.int64)
+        who = np.arange(len(elements))
+        while len(who):
+            # Throw about as many darts at each element as its time allows, then go on where time is left.
+            count = 1 + left // _TICKS
+            ends = np.cumsum(count)
+            of = np.repeat(np.arange(len(who)), count)
+            nth = np.arange(1, ends[-1] + 1) - (ends - count)[of]
+            dart = mix(state[of] + nth.astype(np.uint64) * _STEP)
+            passed = np.cumsum((-np.log(unit(dart)) * _TICKS).astype(np.int64))
+            before = np.append(0, passed[ends[:-1] - 1])
+            rest = (left + before)[of] - passed
+            on = rest >= 0
+            if high > 1 or weights.min() < 1:
+                hit = on & (low + part * unit(mix(dart)) <= weights[who[of]])
+            else:
+                hit = on
+            # The high bits of a dart are its time, the low ones its coordinate.
+            coordinate = (dart[hit] & _LOW) * np.uint64(size) >> _LOW_BITS
+            slots.append(owner[who[of[hit]]] * size + coordinate.astype(np.int64))
+            lefts.append(rest[hit] / part)
+            darts.append(dart[hit])
+            more = on[ends - 1]
+            state = (state + count.astype(np.uint64) * _STEP)[more]
+            left, who = rest[ends - 1][more], who[more]
         low, high = high, 2 * high
         more = weights > low
         elements, weights, owner = elements[more], weights[more], owner[more]
-    return np.concatenate(slots), np.concatenate(times), np.concatenate(darts)
+    return np.concatenate(slots), np.concatenate(lefts), np.concatenate(darts)
+
+
+def expected_darts(size: int) -> float:
+    """Darts that leave no coordinate empty for seven sets in eight."""
+    return size * (np.log(size) + 2)
 
 
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
     """One row of ``size`` dart numbers for each non-empty set of (elements, weights)."""
     out = np.zeros((len(sets), size), np.uint64)
     totals = np.array([s[1].sum() for s in sets], np.float64)
-    darts, todo = size * (np.log(size) + 2), np.arange(len(sets))
+    darts, todo = expected_darts(size), np.arange(len(sets))
     while len(todo):
         # Almost always enough darts for every coordinate; else throw twice as many.
         lengths = [len(sets[i][0]) for i in todo]
-        slot, time, dart = _throw(
+        slot, left, dart = _throw(
             np.concatenate([sets[i][0] for i in todo]), np.concatenate([sets[i][1] for i in todo]).astype(np.float64),
             np.repeat(np.arange(len(todo)), lengths), darts / totals[todo], size)
-        earliest = np.full(len(todo) * size, np.inf)
-        np.minimum.at(earliest, slot, time)
-        first = time == earliest[slot]
+        most = np.full(len(todo) * size, -1.0)
+        np.maximum.at(most, slot, left)
+        first = left == most[slot]
         part = np.zeros(len(todo) * size, np.uint64)
         part[slot[first]] = dart[first]
-        full = np.isfinite(earliest).reshape(-1, size).all(axis=1)
+        full = (most >= 0).reshape(-1, size).all(axis=1)
         out[todo[full]] = part.reshape(-1, size)[full]
         todo, darts = todo[~full], 2 * darts
     return out

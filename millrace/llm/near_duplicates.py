@@ -38,8 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 THRESHOLD = 0.8
 # (bands, rows in each).  Either level finds more than 99.9 % of the pairs at the threshold.
 LEVELS = ((18, 5), (100, 12))
-# Shingles signed together; it bounds the memory of a task, whatever the batch.
-_AT_ONCE = 20_000
+# Shingles and darts handled together; it bounds the memory of a task, whatever the batch.
+_AT_ONCE = 100_000
 
 
 def text_key(text: str | Column) -> Column:
@@ -67,7 +67,7 @@ def _signer(bands: int, rows: int):
                 if len(found[0]):
                     keys.append(key.as_py())
                     sets.append(found)
-                    held += len(found[0])
+                    held += len(found[0]) + darts.expected_darts(bands * rows)
                 if held >= _AT_ONCE:
                     yield bucketed(keys, sets)
                     keys, sets, held = [], [], 0
