@@ -15,7 +15,6 @@ nothing on and its rank is not redistributed, so ranks need not sum to one.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -142,19 +141,20 @@ def pagerank_step(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                   teleport: str = "out_degree") -> DataFrame:
     """One PageRank round from the vertices' starting ranks."""
     model = PageRankModel(vertices, edges, damping, teleport)
-    return model.step(vertices.select("node", "rank"))
+    try:
+        return cut_lineage(model.step(vertices.select("node", "rank")))
+    finally:
+        model.release()
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 15, damping: float = 0.85,
-             teleport: str = "out_degree", state_dir: str | None = None,
-             on_round: Callable[[int, DataFrame], DataFrame] | None = None) -> DataFrame:
+             teleport: str = "out_degree", state_dir: str | None = None) -> DataFrame:
     """Run exactly ``iterations`` rounds from the supplied ranks; no convergence test.
 
     With ``state_dir`` every finished round is written there and a rerun
     with the same folder resumes after the last finished round, giving the
     same result.  Without it lineage is cut by checkpointing every few
-    rounds.  ``on_round(r, ranks)`` may return an extra DataFrame that is
-    written instead of ``ranks`` (e.g. to keep links alongside ranks).
+    rounds.
     """
     model = PageRankModel(vertices, edges, damping, teleport)
     node_type = vertices.schema["node"].dataType.simpleString()

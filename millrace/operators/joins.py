@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 
 # Rows a single join task handles comfortably; a key above it is split.
 DEFAULT_HOT_ROWS = 2_000_000
-# Upper bound on the number of hot keys salted explicitly (the broadcast list
-# of hot keys therefore has a proven size).  Adaptive execution's skew-join
-# splitting still covers any further heavy keys.
-DEFAULT_MAX_HOT_KEYS = 256
-DEFAULT_MAX_SALTS = 512
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -33,9 +28,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list[tuple]:
-    """Up to ``max_keys`` non-null keys with more than ``hot_rows`` rows, heaviest first.
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[list[tuple], int]:
+    """All non-null keys with more rows than a task should take, and that number of rows.
+
+    It is ``hot_rows``, or an even share of all rows where that is more.  So
+    there are never more hot keys than shuffle partitions.
 
     The count is a partially aggregated group-by, so the pass itself is not
     hurt by the skew it is looking for.
@@ -45,13 +42,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROW
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
     counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    top = counts.where(F.col("__rows") > hot_rows).orderBy(F.col("__rows").desc()).limit(max_keys)
-    return [tuple(r) for r in top.collect()]
+    over = counts.where(F.col("__rows") > hot_rows)
+    if over.isEmpty():
+        return [], hot_rows
+    share = max(hot_rows, math.ceil(df.count() / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return [tuple(r) for r in counts.where(F.col("__rows") > share).collect()], share
 
 
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-              hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-              max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
+              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Equi-join ``big`` to ``small`` on the columns ``on``, splitting hot keys of ``big``.
 
     ``how`` is ``inner`` or ``left`` (every row of ``big`` kept).  The result
@@ -61,15 +60,15 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
     on = list(on)
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type for skew_join: {how}")
-    heavy = hot_keys(big, on, hot_rows, max_hot_keys)
+    heavy, share = hot_keys(big, on, hot_rows)
     if not heavy:
         return big.join(small, on, how)
     spark = big.sparkSession
     key_types = {f.name: f.dataType for f in big.schema.fields if f.name in on}
     fields = ", ".join(f"`{k}` {key_types[k].simpleString()}" for k in on)
-    salts = [tuple(row[:-1]) + (min(max_salts, math.ceil(row[-1] / hot_rows)),) for row in heavy]
+    salts = [tuple(row[:-1]) + (math.ceil(row[-1] / share),) for row in heavy]
     hot = spark.createDataFrame(salts, f"{fields}, __salts int")
-    hot = F.broadcast(hot)  # at most max_hot_keys rows
+    hot = F.broadcast(hot)  # fewer rows than shuffle partitions
 
     big_cols = [c for c in big.columns]
     big_salted = big.join(hot, on, "left").withColumn(

@@ -137,6 +137,8 @@ def kmeans_fit(points: DataFrame, k: int = 5, iterations: int = 20, seed: int =
         if dim is None:
             dim = len(cached.where(F.size("features") > 0).first()["features"])
         last = store.last_finished(iterations) if store else None
+        if last and until_stable:
+            last -= 1  # the last finished round runs again, which tells whether it was stable
         if last is not None:
             start, centroids = last, store.read(last)
         else:
@@ -152,7 +154,7 @@ def kmeans_fit(points: DataFrame, k: int = 5, iterations: int = 20, seed: int =
             new, moved = _update(cached, centroids, dim, previous if until_stable else None)
             previous, centroids = centroids, new
             rounds = r
-            if store:
+            if store and not store.finished(r):
                 store.write(r, centroids)
             if until_stable and moved == 0:
                 break

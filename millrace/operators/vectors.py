@@ -28,9 +28,17 @@ def valid_points(df: DataFrame, dim: int, id_col: str = "vec_id", features_col:
     return pts.withColumn("zero", is_zero_vector("features"))
 
 
-def quarantine(df: DataFrame, dim: int, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
-    """One row per distinct id whose vector fails, with the first failing reason."""
-    reason = vector_problem(as_double_array(features_col), dim)
+def quarantine(df: DataFrame, dim: int, id_col: str = "vec_id", features_col: str = "features",
+               reject_zero: bool = True) -> DataFrame:
+    """One row per distinct id whose vector fails, with the first failing reason.
+
+    An all-zero vector has no direction.  Jobs that give it a result of its
+    own keep it with ``reject_zero=False``.
+    """
+    values = as_double_array(features_col)
+    reason = vector_problem(values, dim)
+    if not reject_zero:
+        reason = F.when(~F.coalesce(is_valid_vector(values, dim), F.lit(False)), reason)
     return (
         df.dropDuplicates([id_col])
         .select(F.col(id_col), reason.alias("reason"))

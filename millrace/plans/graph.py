@@ -74,9 +74,9 @@ def run_pagerank_ranking(spark: SparkSession, lines_path: str, output_path: str,
     write_delimited(ops.pagerank_ranking(ranks), output_path)
 
 
-def pagerank_uniform(spark: SparkSession, base: str) -> DataFrame:
-    """15 rounds with the uniform teleport term ``0.15 / N``."""
-    return _ranks(spark, base, teleport="uniform")
+def pagerank_uniform(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """15 rounds with the uniform teleport term ``0.15 / N``; a rerun with the same ``state_dir`` resumes there."""
+    return _ranks(spark, base, teleport="uniform", state_dir=state_dir)
 
 
 def pagerank_top_nodes(spark: SparkSession, base: str, top: int = 100) -> DataFrame:

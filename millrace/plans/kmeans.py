@@ -58,9 +58,9 @@ def _fit(spark: SparkSession, points: DataFrame, dim: int, state_dir: str | None
     return ops.kmeans_fit(points, K, ROUNDS, SEED, dim, state_dir=state_dir)[0]
 
 
-def kmeans_centroids(spark: SparkSession, base: str) -> DataFrame:
-    """The centroids after 20 rounds, as ``(cluster, pos, value)`` rows."""
-    return ops.centroid_rows(spark, _fit(spark, _points(spark, base), DIM))
+def kmeans_centroids(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """The centroids after 20 rounds, as ``(cluster, pos, value)`` rows; a rerun with ``state_dir`` resumes there."""
+    return ops.centroid_rows(spark, _fit(spark, _points(spark, base), DIM, state_dir))
 
 
 def kmeans_clustering(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ def run_kmeans_clustering(spark: SparkSession, vectors_path: str, output_path: s
     to ``quarantine_path``.  Finished rounds are kept in ``state_dir``.
     """
     vectors = spark.read.parquet(vectors_path).select("vec_id", "features")
-    write_delimited(quarantine(vectors, DIM), quarantine_path)
+    write_delimited(quarantine(vectors, DIM, reject_zero=False), quarantine_path)
     points = valid_points(vectors, DIM)
     centroids = _fit(spark, points, DIM, state_dir)
     labels = ops.kmeans_assign(points, centroids, DIM).select(F.col("id").alias("vec_id"), "cluster")
@@ -106,10 +106,13 @@ def kmeans_round_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, cluster int, pos int, value double")
 
 
-def kmeans_converged(spark: SparkSession, base: str) -> DataFrame:
-    """Rounds until no point changes cluster (at most 100), then a final assignment."""
+def kmeans_converged(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Rounds until no point changes cluster (at most 100), then a final assignment.
+
+    A rerun with the same ``state_dir`` resumes there, with the same result.
+    """
     points = _points(spark, base)
-    centroids, rounds = ops.kmeans_fit(points, K, 100, SEED, DIM, state_dir=scratch_path(spark, "kmeans-stable"),
+    centroids, rounds = ops.kmeans_fit(points, K, 100, SEED, DIM, state_dir=state_dir or scratch_path(spark, "kmeans-stable"),
                                        until_stable=True)
     labelled = ops.kmeans_assign(points, centroids, DIM)
     return labelled.select(F.col("id").alias("vec_id"), "cluster", F.lit(rounds).cast("int").alias("rounds"))

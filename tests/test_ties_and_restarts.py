@@ -8,8 +8,12 @@ import time
 
 import pytest
 
+from millrace.operators.joins import skew_join
+from millrace.operators.kmeans import kmeans_fit
 from millrace.operators.logs import delay_seconds
 from millrace.operators.naive_bayes import naive_bayes_predict
+from millrace.operators.relational import set_difference, set_intersect
+from millrace.operators.vectors import quarantine, valid_points
 from millrace.plans import relational
 from millrace.sources.adjacency import scan_adjacency_list
 from millrace.streaming.intake import start_pair_intake
@@ -66,3 +70,28 @@ def test_a_batch_that_was_stopped_while_writing_is_written_again(spark, scratch)
 def test_delay_of_a_null_time_is_null(spark):
     df = spark.createDataFrame([(None, dt.datetime(2026, 1, 1))], "ts timestamp_ntz, received_at timestamp_ntz")
     assert df.select(delay_seconds()).first()[0] is None
+
+
+def test_a_finished_stable_clustering_resumes_with_the_same_rounds(spark, scratch):
+    rows = [(i, [float(i % 7), float(i % 5 + 1), float(i % 3)]) for i in range(60)]
+    points = valid_points(spark.createDataFrame(rows, "vec_id long, features array<double>"), 3)
+    first, second, third = (kmeans_fit(points, 3, 50, dim=3, state_dir=f"{scratch}/rounds", until_stable=True) for _ in range(3))
+    assert first == second == third == kmeans_fit(points, 3, 50, dim=3, until_stable=True)
+
+
+def test_zero_vectors_can_stay_out_of_the_rejects(spark):
+    rows = [(1, [0.0, 0.0]), (2, [1.0, None]), (3, None), (4, [1.0]), (5, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, features array<double>")
+    assert {r.vec_id for r in quarantine(df, 2).collect()} == {1, 2, 3, 4}
+    assert {r.vec_id for r in quarantine(df, 2, reject_zero=False).collect()} == {2, 3, 4}
+
+
+def test_a_name_on_a_third_of_all_rows_joins_like_any_other(spark):
+    log = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', concat('n', id % 50)) name", "id")
+    members = spark.createDataFrame([("hot", 1), ("hot", 2), ("n1", 3), ("x", 4)], "name string, age int")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, log.join(members, "name", how).collect()), key=str)
+        assert sorted(map(tuple, skew_join(log, members, ["name"], how, hot_rows=100).collect()), key=str) == want
+    names, seen = members.select("name"), log.select("name")
+    assert {r.name for r in set_intersect(names, seen).collect()} == {"hot", "n1"}
+    assert {r.name for r in set_difference(names, seen).collect()} == {"x"}
