@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import dart_minhash as darts
@@ -167,6 +167,20 @@ def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return _merged(classes, rest.where(F.col("similarity") >= threshold).select("a", "b"))
 
 
+def _classed(df: DataFrame, id_col: str, text_col: str, output: str, component: str) -> DataFrame:
+    """Add ``component``, the key of the row's class (null without a text), and ``output``, the smallest id in it."""
+    key, node = free_name(df, "_key"), free_name(df, "_node")
+    keyed = df.withColumn(key, text_key(text_col))
+    linked = linked_texts(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
+    texts = keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("node")).agg(F.min(id_col).alias("least"))
+    texts = stored(texts.join(linked, "node", "left").select(
+        "node", "least", F.coalesce("component", "node").alias("component")), "class-members")
+    names = texts.select("node", "component").join(texts.groupBy("component").agg(F.min("least").alias(output)), "component")
+    return keyed.join(names.select(F.col("node").alias(node), F.col("component").alias(component), output),
+                      F.col(key) == F.col(node), "left").withColumn(
+        output, F.when(F.col(key).isNull(), F.col(id_col)).otherwise(F.col(output))).drop(key, node)
+
+
 def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            output: str = "class_id") -> DataFrame:
     """Add to every row the smallest id in its class of near-duplicates.
@@ -176,15 +190,8 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     without any id gets null.  A column named ``output`` is replaced.
     """
     df = df.drop(output)
-    key, node = free_name(df, "_key"), free_name(df, "_node")
-    keyed = df.withColumn(key, text_key(text_col))
-    linked = linked_texts(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
-    texts = keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("node")).agg(F.min(id_col).alias("least"))
-    texts = stored(texts.join(linked, "node", "left").select(
-        "node", "least", F.coalesce("component", "node").alias("component")), "class-members")
-    names = texts.select("node", "component").join(texts.groupBy("component").agg(F.min("least").alias(output)), "component")
-    return keyed.join(names.select(F.col("node").alias(node), output), F.col(key) == F.col(node), "left").withColumn(
-        output, F.when(F.col(key).isNull(), F.col(id_col)).otherwise(F.col(output))).drop(key, node)
+    component = free_name(df, "_component")
+    return _classed(df, id_col, text_col, output, component).drop(component)
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -197,13 +204,14 @@ def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     The row with the class's smallest id stays.  Of rows that share this id, or
     of a class without ids, it is the one with the smallest text, then the
-    smallest hash of its columns.
+    smallest hash of its columns.  Ids don't tell classes apart: unlike texts
+    all stay, also if they have the same id or none.
     """
-    name, row, best = (free_name(df, n) for n in ("_class", "_row", "_best"))
-    classes = near_duplicate_classes(df, id_col, text_col, name)
-    chosen = Window.partitionBy(name).orderBy(*[F.col(f"`{c}`") for c in (text_col,)], row)
-    candidates = classes.where(F.col(id_col).eqNullSafe(F.col(name))).withColumn(
-        row, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    with_text = candidates.where(F.col(text_col).isNotNull()).withColumn(best, F.row_number().over(chosen)).where(
-        F.col(best) == 1)
-    return with_text.select(*df.columns).union(df.where(F.col(text_col).isNull()))
+    least, component, best = (free_name(df, n) for n in ("_least", "_component", "_best"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    candidates = _classed(df.where(F.col(text_col).isNotNull()), id_col, text_col, least, component).where(
+        F.col(id_col).eqNullSafe(F.col(least)))
+    # An aggregate rather than a window: a large class without ids is cut down before it is shuffled.
+    chosen = candidates.groupBy(component).agg(
+        F.min_by(F.struct(*columns), F.struct(F.col(text_col), F.xxhash64(*columns))).alias(best))
+    return chosen.select(f"{best}.*").union(df.where(F.col(text_col).isNull()))

@@ -67,6 +67,13 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert kept.where("text is not null").count() == len({root(i) for i, r in enumerate(rows) if r.text is not None})
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rows = [(None, prose(1), "a", None), (None, prose(2), "a", None), (None, prose(2), "a", None),
+            (7, prose(3), "a", None), (7, prose(4), "b", None), (8, prose(4), "b", None), (None, prose(4), "b", None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[3], rows[4]])
+
+
 def test_quality_measures_match_a_plain_count(docs):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
