@@ -13,7 +13,7 @@ from millrace.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and those of hosts that mostly fail."""
+    """Drop documents that fail the quality rules, which are stricter for hosts that mostly fail."""
     return keep_good_documents(docs)
 
 

@@ -3,9 +3,9 @@
 Every document is measured and held against a few rules.  The share of each
 host's documents that fail is shrunk towards the rate of the whole corpus with
 a beta prior fitted to the hosts themselves, so a host with two documents is
-not condemned by one of them.  Hosts whose shrunk rate is too high are
-rejected with all their documents; elsewhere only documents that fail the base
-rules go.
+not condemned by one of them.  Where the shrunk rate is too high, documents
+must pass all rules; elsewhere only those that fail the base rules go.  A
+document that passes every rule stays, whatever its host.
 
 Only Spark expressions are used.  The documents are measured once, the counts
 per host are partial aggregates, and one narrow join brings the verdicts back.
@@ -126,7 +126,7 @@ def judge_measured(measured: DataFrame, host_col: str = "source", measures: str
         F.col("host").alias(host), F.col("rate").alias(rate))
     m = F.col(measures)
     verdict = F.struct(m.alias("measures"), fails_base(m).alias("base_failed"), F.col(rate).alias("host_rate"),
-                       (~fails_base(m) & (F.col(rate) <= max_rate)).alias("kept"))
+                       F.when(F.col(rate) > max_rate, ~fails_any(m)).otherwise(~fails_base(m)).alias("kept"))
     joined = measured.join(rates, F.col(host_col).eqNullSafe(F.col(host)), "left")
     return joined.withColumn(measures, verdict).drop(host, rate).withColumnRenamed(measures, output)
 
@@ -135,9 +135,9 @@ def judge(df: DataFrame, text_col: str = "text", host_col: str = "source", outpu
           max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Add the struct ``output``: the measures, ``base_failed``, ``host_rate`` and ``kept``.
 
-    ``kept`` is false for documents that fail the base rules and for all
-    documents of hosts whose shrunk failure rate is above ``max_rate``.  Every
-    input row comes back once, repeated rows too; an empty table stays empty.
+    ``kept`` is false for documents that fail the base rules and, on hosts whose
+    shrunk failure rate is above ``max_rate``, for those that fail any rule.
+    Every input row comes back once, repeated rows too; an empty table stays empty.
     A column named ``output`` is replaced.
     """
     df = df.drop(output)

@@ -91,12 +91,19 @@ def test_quality_measures_match_a_plain_count(docs):
         assert tuple(r.verdict.measures) == plain(r.text or "")
 
 
-def test_bad_hosts_lose_good_documents_but_small_ones_are_shrunk(spark):
-    good, bad = prose(1), "too short"
-    rows = [(i, bad if i % 10 else good, "spam", None) for i in range(100)]
-    rows += [(100 + i, good, f"host{i % 5}", None) for i in range(400)] + [(900, bad, "new", None), (901, good, "new", None)]
+def test_bad_hosts_are_held_to_all_rules_but_small_ones_are_shrunk(spark):
+    good, bad, symbols = prose(1), "too short", prose(1) + " $" * 20
+    rows = [(i, (good, symbols)[i // 10 % 2] if i % 10 == 0 else bad, "spam", None) for i in range(100)]
+    rows += [(100 + i, symbols if i == 0 else good, f"host{i % 5}", None) for i in range(400)]
+    rows += [(901, symbols, "new", None), (902, good, "new", None)]
     kept = {r.doc_id for r in host_quality.keep_good_documents(spark.createDataFrame(rows, DOCS)).collect()}
-    assert kept == {*range(100, 500), 901}
+    assert kept == {0, 20, 40, 60, 80, *range(100, 500), 901, 902}
+
+
+def test_clean_documents_stay_when_most_of_the_corpus_fails(spark):
+    rows = [(i, prose(i) if i % 5 == 0 else "too short", f"host{i // 50}", None) for i in range(200)]
+    kept = {r.doc_id for r in host_quality.keep_good_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == set(range(0, 200, 5))
 
 
 def test_mix_takes_what_the_targets_ask(spark):
