@@ -1,18 +1,20 @@
-"""Finding license notices in documents by conditional compression.
-
-A text that repeats a license compresses well if the compressor knows the
-license.  Blocks that begin at a telling line are compressed once by
-themselves and once with each license wording as a raw zstandard dictionary.
-The wordings that save most are then held against the block word by word, so
-"CC BY 4.0" isn't taken for "CC BY-NC 4.0".
+"""Finding license notices in documents.
+
+A text within a few words of a known wording holds some run of its words
+unchanged.  Such runs are looked up, wherever they stand in a line, and the
+wording is then aligned with the text around them word by word.  The words that
+name a license or its version must agree, so "CC BY 4.0" isn't taken for
+"CC BY-NC 4.0", nor one GNU license for another.  How well the wording helps to
+compress what was found tells how close they are, down to the letters.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -25,59 +27,120 @@ from millrace.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: A license notice has one of these in its first line.
-TELLING = r"(?i)licen[cs]e|permission|redistribut|public domain|copyleft|creative commons"
-_WORD = re.compile(r"\w+(?:[-.]\w+)*")
-#: Wordings compared word by word, and the share of their words that may differ.
-_FINALISTS = 3
+#: Every license notice has one of these.
+TELLING = (r"(?i)licen[cs]e|permission|redistribut|public\W+domain|copyleft|creative\W+commons"
+           r"|under\W+(?:(?:the|a)\W+)?(?:[al]?gpl|cc\W)|cc0")
+_WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+#: Words that name a license; so do numbers after "version", and "library" after "GNU".
+_NAMING = re.compile(r"mit|isc|apache|bsd|mozilla|mpl|gnu|[al]?gpl(?:v[\d.]+)?|lesser|affero|general|creative|commons|cc0?"
+                     r"|attribution|sharealike|noncommercial|noderiv(?:ative)?s|v?\d+\.[\d.]+|v\d+")
+_SPDX = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*((?:\(\s*)*[\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)*)")
+_SPDX_NAME = re.compile(r"(?i)(?<![\w.+-])(WITH[ \t(]+)?(?!(?:AND|OR|WITH)[ \t(])([\w.+-]+)")
+#: The share of a wording's words that may differ.
 MAX_DIFFERENCE = 0.05
 
 
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words in lower case and their places."""
+    found = list(_WORD.finditer(text))
+    return [m[0].lower().replace("licence", "license") for m in found], [m.span() for m in found]
+
+
+def _naming(words: list[str]) -> list[str]:
+    return [w for before, w in zip(["", *words], words, strict=False)
+            if _NAMING.fullmatch(w) or before == "version" and w.isdecimal() or (before, w) == ("gnu", "library")]
+
+
+def _align(wording: list[str], words: list[str], limit: int) -> tuple[int, int] | None:
+    """Fewest words to insert, delete or replace until ``words`` begin with ``wording``, and where that ends."""
+    far = {}  # by shift: how much of the wording is aligned after so many differences
+    for differ in range(limit + 1):
+        reached = {}
+        for shift in sorted(range(-differ, differ + 1), key=abs):
+            at = max(far.get(shift, -2) + 1, far.get(shift + 1, -2) + 1, far.get(shift - 1, -1)) if differ else 0
+            at = min(at, len(wording), len(words) - shift)
+            if at < max(0, -shift):
+                continue
+            while at < len(wording) and at + shift < len(words) and wording[at] == words[at + shift]:
+                at += 1
+            if at == len(wording):
+                return differ, at + shift
+            reached[shift] = at
+        far = reached
+    return None
+
+
+@lru_cache(1000)
+def _compressor(wording: str | None) -> zstandard.ZstdCompressor:
+    if wording is None:
+        return zstandard.ZstdCompressor(level=3)
+    known = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, dict_data=known)
+
+
+def _saved(block: str, wording: str) -> float:
+    """Share of the compressed bytes that knowing the wording saves."""
+    block = block.lower().encode("utf-8", "replace")
+    alone = len(_compressor(None).compress(block))
+    return (alone - len(_compressor(wording).compress(block))) / alone
+
+
 class LicenseMatcher:
-    """Finds the wordings that a block of lines begins with."""
+    """Finds known wordings anywhere in a text."""
 
     def __init__(self, texts=LICENSE_TEXTS, max_difference: float = MAX_DIFFERENCE):
-        self._plain, self._max = zstandard.ZstdCompressor(level=3), max_difference
-        self._texts = []
+        self._texts, self._runs = [], defaultdict(list)
+        self._names = {name.lower(): name for name, _ in texts}
         for name, text in texts:
-            known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self._texts.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=known)))
-
-    def _differences(self, wording: list[str], words: list[str]) -> int:
-        """Words to insert, delete or replace between the first and the last word in common."""
-        same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            return len(wording)
-        missed = same[0].a + len(wording) - same[-1].a - same[-1].size
-        return missed + sum(max(b.a - a.a - a.size, b.b - a.b - a.size) for a, b in zip(same, same[1:], strict=False))
-
-    def match(self, lines: list[str], start: int) -> tuple[str, int, float, int] | None:
-        """License, number of lines, share of bytes saved and differing words at line ``start``."""
-        ranked = []
-        for at, (_, wording, compressor) in enumerate(self._texts):
-            end, held = start, 0
-            while end < len(lines) and held < len(wording):
-                held += len(_WORD.findall(lines[end]))
-                end += 1
-            block = "\n".join(lines[start:end]).lower().encode("utf-8", "replace")
-            alone = len(self._plain.compress(block))
-            ranked.append(((alone - len(compressor.compress(block))) / alone, -at, end))
-        found = []
-        for saved, at, end in sorted(ranked, reverse=True)[:_FINALISTS]:
-            name, wording, _ = self._texts[-at]
-            differ = self._differences(wording, _WORD.findall("\n".join(lines[start:end]).lower()))
-            if differ <= self._max * len(wording):
-                found.append((differ / len(wording), -len(wording), name, end - start, saved, differ))
-        return min(found)[2:] if found else None
+            words = _words(text)[0]
+            self._texts.append((name, text, words, _naming(words), int(max_difference * len(words))))
+        # So many differences leave a run of at least this length whole.
+        self._run = max(1, min((4, *((len(words) - limit) // (limit + 1) for _, _, words, _, limit in self._texts))))
+        for which, (_, _, words, _, limit) in enumerate(self._texts):
+            for at in range(len(words) - self._run + 1 if limit else 1):
+                self._runs[tuple(words[at:at + self._run])].append((which, at))
+
+    def _wordings(self, text: str) -> Iterator[tuple[int, int, int, str, str, int]]:
+        words, places = _words(text)
+        tried = set()
+        for at, run in enumerate(zip(*(words[k:] for k in range(self._run)), strict=False)):
+            for which, offset in self._runs.get(run, ()):
+                if (which, at - offset) in tried:
+                    continue
+                tried.add((which, at - offset))
+                name, wording_text, wording, naming, limit = self._texts[which]
+                before = _align(wording[:offset][::-1], words[max(0, at - offset - limit):at][::-1], limit)
+                after = before and _align(wording[offset:], words[at:at + len(wording) - offset + limit], limit - before[0])
+                if after:
+                    start, end = at - before[1], at + after[1]
+                    if _naming(words[start:end]) == naming:
+                        differ = before[0] + after[0]
+                        yield len(wording) - differ, places[start][0], places[end - 1][1], name, wording_text, differ
+
+    def _identifiers(self, text: str) -> Iterator[tuple[int, int, int, str, str, int]]:
+        for line in _SPDX.finditer(text):
+            start = line.start()
+            for found in _SPDX_NAME.finditer(text, line.start(1), line.end(1)):
+                if found[1] is None:  # what follows WITH is an exception, not a license
+                    name = re.sub(r"(?i)(-only|-or-later|\+)$", "", found[2].rstrip("."))
+                    yield sys.maxsize, start, found.end(), self._names.get(name.lower(), name), line[0], 0
+                start = found.end()
 
     def scan(self, text: str) -> Iterator[tuple[int, str, int, float, int]]:
-        """All notices of a text, from its first line (0) on; they don't overlap."""
-        lines, at = text.split("\n"), 0
-        while at < len(lines):
-            found = self.match(lines, at) if re.search(TELLING, lines[at]) else None
-            if found:
-                yield (at, *found)
-            at += found[1] if found else 1
+        """Line (from 0), license, number of lines, share of bytes saved and differing words of all notices.
+
+        Notices don't overlap: the one with most words in common with its wording goes first.
+        """
+        taken, covered = [], bytearray(len(text))
+        for notice in sorted((*self._identifiers(text), *self._wordings(text)), key=lambda n: (-n[0], n[5], n[1:5])):
+            start, end = notice[1:3]
+            if covered.find(1, start, end) < 0:
+                covered[start:end] = b"\1" * (end - start)
+                taken.append(notice)
+        line, at = 0, 0
+        for _, start, end, name, wording, differ in sorted(taken, key=lambda n: n[1]):
+            line, at = line + text.count("\n", at, start), start
+            yield line, name, text.count("\n", start, end) + 1, _saved(text[start:end], wording), differ
 
 
 def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts=LICENSE_TEXTS) -> DataFrame:

@@ -192,6 +192,14 @@ def test_licenses_are_told_apart(spark):
     assert found == [(0, 1, "CC-BY-NC-4.0"), (1, 0, "CC-BY-4.0"), (5, 0, "MIT"), (5, 4, "Apache-2.0")]
 
 
+def test_all_notices_of_a_line_are_found():
+    texts = dict(sorted(license_scan.LICENSE_TEXTS, key=lambda t: len(t[1])))  # the longest of each license
+    found = license_scan.LicenseMatcher().scan(
+        "x\nReleased under the MIT License. Licensed under CC BY 4.0. So: " + texts["MIT"] + " " + texts["Apache-2.0"])
+    assert [(line, name, lines) for line, name, lines, _, _ in found] == [
+        (1, "MIT", 1), (1, "CC-BY-4.0", 1), (1, "MIT", 4), (4, "Apache-2.0", 2)]
+
+
 def test_neighbours_have_high_recall(spark):
     rng = np.random.default_rng(1)
     vectors = np.concatenate([rng.standard_normal((600, 16)) * rng.uniform(0.5, 2, (600, 1)), np.ones((40, 16))])
