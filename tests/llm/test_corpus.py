@@ -186,12 +186,47 @@ def test_rule_index_equals_running_all_rules(spark):
 
 def test_licenses_are_told_apart(spark):
     texts = ["Some words.\nLicensed under CC BY-NC 4.0.\nmore", "Licensed under CC BY 4.0.", "My license was renewed.", "", None,
-             "\n".join(text for _, text in license_scan.LICENSE_TEXTS[2:5:2])]
+             "\n".join(text for _, text in license_scan.LICENSE_TEXTS[:2])]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted((r.doc_id, r.line, r.license) for r in license_scan.find_licenses(df).collect())
     assert found == [(0, 1, "CC-BY-NC-4.0"), (1, 0, "CC-BY-4.0"), (5, 0, "MIT"), (5, 4, "Apache-2.0")]
 
 
+def test_every_wording_is_found_as_its_own_license():
+    matcher = license_scan.LicenseMatcher()
+    for name, text in license_scan.LICENSE_TEXTS:
+        inside = "Words before, " + text.replace("\n", "\n * ") + " and after."
+        assert re.search(license_scan.TELLING, inside)
+        assert [found[1] for found in matcher.scan(inside)] == [name], text
+
+
+def test_like_licenses_and_versions_are_told_apart():
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:\n* Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"""
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    third = """* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission.\n"""
+    texts = {
+        notice.format("program", "General Public License", 2): ["GPL-2.0"],
+        notice.format("program", "General Public License", 3): ["GPL-3.0"],
+        notice.format("library", "Lesser General Public License", 2.1): ["LGPL-2.1"],
+        notice.format("library", "Library General Public License", 2): ["LGPL-2.0"],
+        notice.format("program", "Lesser General Public License", 3): ["LGPL-3.0"],
+        notice.format("program", "Affero General Public License", 3): ["AGPL-3.0"],
+        notice.format("program", "General Public License", 4): [],
+        bsd + end: ["BSD-2-Clause"],
+        bsd + third + end: ["BSD-3-Clause"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT)\nimport os": ["GPL-2.0", "MIT"],
+        "// SPDX-License-Identifier: EUPL-1.2": ["EUPL-1.2"],
+    }
+    matcher = license_scan.LicenseMatcher()
+    assert {text: [found[1] for found in matcher.scan(text)] for text in texts} == texts
+
+
 def test_all_notices_of_a_line_are_found():
     texts = dict(sorted(license_scan.LICENSE_TEXTS, key=lambda t: len(t[1])))  # the longest of each license
     found = license_scan.LicenseMatcher().scan(
