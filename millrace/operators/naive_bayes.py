@@ -9,12 +9,13 @@ Two scoring rules are offered:
 
 * ``counts`` - ``score(c) = n(c) * prod_p n(c, p, x_p)`` over the query's
   non-null positions; a value unseen for ``c`` makes the score 0.  Scores are
-  compared exactly (as 38-digit decimals while they fit, by logarithm
-  beyond that); the largest positive score wins, ties to the smallest label,
+  compared exactly, however large they are; the largest positive score wins, ties to the smallest label,
   and a query with no positive score gets null.
 * ``probability`` - the textbook smoothed rule
   ``n(c)/N * prod_p (n(c, p, x_p) + alpha) / (n(c) + alpha * V_p)``, where
-  ``V_p`` is the number of distinct training values at position ``p``.
+  ``V_p`` is the number of distinct training values at position ``p``.  A class
+  that shares no value with a query scores by the query's non-null positions
+  alone, so the best of these is found once for each set of positions.
 
 Queries are matched to feature counts with an equi-join on
 ``(pos, value)``; the model side is broadcast only after its size is
@@ -25,17 +26,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import DEFAULT_BROADCAST_ROWS, skew_join
+from millrace.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, skew_join
 
 EXACT = "decimal(38,0)"
 # Products whose natural logarithm stays below this fit comfortably in 38 digits.
-EXACT_LOG_LIMIT = 36 * math.log(10)
-MAX_CLASSES = 10_000
-# The smoothed rule scores every class in one expression per row.
-MAX_PROBABILITY_CLASSES = 256
+EXACT_LOG_LIMIT = 35 * math.log(10)
+# Longer ones are kept as digits to this base; a digit times a count fits in 38 decimal digits.
+BASE = 10**18
 
 
 def naive_bayes_train(examples: DataFrame, features_col: str = "features", label_col: str = "label") -> DataFrame:
@@ -70,11 +70,34 @@ def _match(rows: DataFrame, model: DataFrame, id_col: str, features_col: str,
     return skew_join(values, counts, ["pos", "value"], "inner")
 
 
-def _classes(model: DataFrame) -> list[tuple[str, int]]:
-    rows = model.where(F.col("pos").isNull()).select("label", "n").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted((r["label"], int(r["n"])) for r in rows)
+def _classes(model: DataFrame) -> DataFrame:
+    return broadcast_if_small(model.where(F.col("pos").isNull()).select("label", F.col("n").cast("long").alias("nc")))
+
+
+def _split(value: Column) -> tuple[Column, Column]:
+    """What is above the last digit to ``BASE``, and that digit."""
+    base = F.lit(BASE).cast(EXACT)
+    return F.call_function("div", value, base), (value % base).cast("long")
+
+
+def _long_product(first: Column, factors: Column) -> Column:
+    """The product's digits to ``BASE``, highest first."""
+    def times(digits: Column, factor: Column) -> Column:
+        def step(done: Column, digit: Column) -> Column:
+            above, last = _split((digit.cast(EXACT) * factor.cast(EXACT)).cast(EXACT) + done["carry"].cast(EXACT))
+            return F.struct(above.alias("carry"), F.concat(done["digits"], F.array(last)).alias("digits"))
+
+        start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("digits"))
+        return F.aggregate(digits, start, step, lambda done: F.when(
+            done["carry"] > 0, F.concat(done["digits"], _digits(done["carry"]))).otherwise(done["digits"]))
+
+    return F.reverse(F.aggregate(factors, _digits(first), times))
+
+
+def _digits(value: Column) -> Column:
+    """The digits to ``BASE`` of a positive long, lowest first."""
+    above, last = _split(value.cast(EXACT))
+    return F.when(above > 0, F.array(last, above)).otherwise(F.array(last))
 
 
 def naive_bayes_predict(rows: DataFrame, model: DataFrame, scoring: str = "counts", alpha: float = 1.0,
@@ -94,37 +117,29 @@ def _non_null_positions(features_col: str):
 
 def _predict_counts(rows: DataFrame, model: DataFrame, id_col: str, features_col: str,
                     max_broadcast_rows: int) -> DataFrame:
-    spark = rows.sparkSession
     classes = _classes(model)
-    class_df = F.broadcast(spark.createDataFrame(classes, "label string, nc long"))
     queries = rows.select(F.col(id_col).alias("id"), _non_null_positions(features_col).alias("needed"))
     matched = _match(rows, model, id_col, features_col, max_broadcast_rows)
     per_class = matched.groupBy("id", "label").agg(
         F.count(F.lit(1)).alias("m"),
         F.sum(F.log(F.col("n").cast("double"))).alias("logp"),
         F.collect_list("n").alias("factors"),
-    ).join(class_df, "label")
+    ).join(classes, "label")
     log_score = F.col("logp") + F.log(F.col("nc").cast("double"))
     exact = F.aggregate("factors", F.col("nc").cast(EXACT), lambda acc, x: (acc * x.cast(EXACT)).cast(EXACT))
+    # Short products have two digits as well, so that all compare by number of digits, then digit by digit.
+    digits = F.when(log_score < EXACT_LOG_LIMIT, F.array(*_split(exact))).otherwise(_long_product(F.col("nc"), F.col("factors")))
     scored = per_class.join(queries, "id").where(F.col("m") == F.col("needed")).select(
-        "id", "label",
-        F.struct(
-            (log_score >= EXACT_LOG_LIMIT).alias("big"),
-            F.when(log_score < EXACT_LOG_LIMIT, exact).alias("exact"),
-            # Set only where it decides; rounded, since equal products may differ in the last digits.
-            F.when(log_score >= EXACT_LOG_LIMIT, F.round(log_score, 9)).alias("log"),
-        ).alias("key"),
-        log_score.alias("log_score"),
-    )
+        "id", "label", digits.alias("digits"), log_score.alias("log_score"))
     neg = F.struct(
-        (~F.col("key.big")).alias("a"), (-F.col("key.exact")).alias("b"), (-F.col("key.log")).alias("c"),
+        (-F.size("digits")).alias("a"), F.transform("digits", lambda d: -d).alias("b"),
         F.col("label").alias("label"), F.col("log_score").alias("log_score"),
     )
     best = scored.groupBy("id").agg(F.min(neg).alias("best")).select(
         "id", F.col("best.label").alias("prediction"),
         F.exp(F.col("best.log_score")).alias("score"))
     # A query without non-null values scores n(c) for every class: the largest class wins.
-    prior = sorted(classes, key=lambda c: (-c[1], c[0]))[0] if classes else (None, None)
+    prior = classes.orderBy(F.desc("nc"), "label").first() or (None, None)
     empty = queries.where(F.col("needed") == 0).select(
         "id", F.lit(prior[0]).cast("string").alias("prediction"), F.lit(prior[1]).cast("double").alias("score"))
     found = queries.where(F.col("needed") > 0).select("id").join(best, "id", "left")
@@ -134,37 +149,29 @@ def _predict_counts(rows: DataFrame, model: DataFrame, id_col: str, features_col
 def _predict_probability(rows: DataFrame, model: DataFrame, alpha: float, id_col: str, features_col: str,
                          max_broadcast_rows: int) -> DataFrame:
     classes = _classes(model)
-    if len(classes) > MAX_PROBABILITY_CLASSES:
-        raise ValueError(f"the probability rule scores at most {MAX_PROBABILITY_CLASSES} classes, "
-                         f"found {len(classes)}; use the counts rule")
-    total = float(sum(n for _, n in classes))
+    total = float(classes.agg(F.sum("nc")).first()[0] or 0)
     width = model.where(F.col("pos").isNotNull()).groupBy("pos").agg(F.count_distinct("value").alias("v")).collect()
     distinct_values = {int(r["pos"]): int(r["v"]) for r in width}
     max_pos = max(distinct_values) if distinct_values else -1
     v_by_pos = F.array(*[F.lit(float(distinct_values.get(p, 0))) for p in range(max_pos + 1)]) if max_pos >= 0 \
         else F.array().cast("array<double>")
-    matched = _match(rows, model, id_col, features_col, max_broadcast_rows)
-    boosts = matched.groupBy("id", "label").agg(
-        F.aggregate(F.collect_list(F.col("n").cast("double")), F.lit(1.0),
+
+    # V_p of the non-null positions: all that the score of a class without a common value depends on.
+    widths = F.filter(F.transform(F.coalesce(F.col(features_col), F.array().cast("array<string>")), lambda x, i: F.when(
+        x.isNotNull(), F.coalesce(F.get(v_by_pos, i), F.lit(0.0)))), lambda v: v.isNotNull())
+    queries = rows.select(F.col(id_col).alias("id"), widths.alias("widths"))
+    nc = F.col("nc").cast("double")
+    base = F.aggregate("widths", nc / F.lit(total), lambda acc, v: acc * (F.lit(alpha) / (nc + F.lit(alpha) * v)))
+
+    def best(score: Column) -> Column:
+        return F.min(F.struct((-score).alias("neg"), F.col("label").alias("label")))
+
+    unseen = broadcast_if_small(queries.select("widths").distinct().crossJoin(classes).groupBy("widths").agg(
+        best(base).alias("unseen")))
+    boosts = _match(rows, model, id_col, features_col, max_broadcast_rows).groupBy("id", "label").agg(
+        F.aggregate(F.sort_array(F.collect_list(F.col("n").cast("double"))), F.lit(1.0),
                     lambda acc, n: acc * ((n + F.lit(alpha)) / F.lit(alpha))).alias("boost"))
-    boost_map = boosts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("label", "boost"))).alias("boost"))
-    queries = rows.select(F.col(id_col).alias("id"), F.col(features_col).alias("f")).join(boost_map, "id", "left")
-
-    def width_of(i):
-        return F.when(i < F.size(v_by_pos), F.get(v_by_pos, i)).otherwise(F.lit(0.0))
-
-    candidates = []
-    for label, nc in classes:
-        base = F.aggregate(
-            F.filter(F.transform(F.coalesce(F.col("f"), F.array().cast("array<string>")),
-                                 lambda x, i: F.when(x.isNotNull(), F.lit(alpha) / (F.lit(float(nc)) + F.lit(alpha) * width_of(i)))),
-                     lambda r: r.isNotNull()),
-            F.lit(nc / total), lambda acc, r: acc * r)
-        boost = F.coalesce(F.col("boost").getItem(label), F.lit(1.0))
-        score = base * boost
-        candidates.append(F.struct((-score).alias("neg"), F.lit(label).alias("label"), score.alias("score")))
-    if not candidates:
-        return queries.select("id", F.lit(None).cast("string").alias("prediction"),
-                              F.lit(None).cast("double").alias("score"))
-    best = F.array_min(F.array(*candidates))
-    return queries.select("id", best["label"].alias("prediction"), best["score"].alias("score"))
+    seen = boosts.join(classes, "label").join(queries, "id").groupBy("id").agg(best(base * F.col("boost")).alias("seen"))
+    # A common value only raises a score, so a class that is in both counts by its score in ``seen``.
+    found = queries.join(unseen, "widths", "left").join(seen, "id", "left").withColumn("best", F.least("unseen", "seen"))
+    return found.select("id", F.col("best.label").alias("prediction"), (-F.col("best.neg")).alias("score"))

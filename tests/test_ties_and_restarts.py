@@ -30,6 +30,26 @@ def test_equal_naive_bayes_scores_go_to_the_smallest_label(spark, size):
     assert found.first().prediction == "a"
 
 
+@pytest.mark.parametrize("size", [10**6, 3 * 10**18])
+def test_close_naive_bayes_scores_are_compared_exactly(spark, size):
+    # 1,000,001 * 999,999 is less than 1,000,000 * 1,000,000 by one part in 10**12.
+    counts = {"a": [1_000_001, 999_999], "b": [1_000_000, 1_000_000]}
+    model = [(label, None, None, size) for label in counts]
+    model += [(label, pos, "x", n) for label, ns in counts.items() for pos, n in enumerate([*ns, size, size, size])]
+    rows = spark.createDataFrame([(1, ["x"] * 5), (2, ["x", None, "x", "x", "x"])], "id long, features array<string>")
+    found = naive_bayes_predict(rows, spark.createDataFrame(model, "label string, pos int, value string, n long"))
+    assert {r.id: r.prediction for r in found.collect()} == {1: "b", 2: "a"}
+
+
+@pytest.mark.parametrize("scoring", ["counts", "probability"])
+def test_naive_bayes_takes_any_number_of_classes(spark, scoring):
+    model = [(f"c{i:05}", pos, value, 1 + (i == 7)) for i in range(10_050) for pos, value in ((None, None), (0, f"v{i}"))]
+    rows = spark.createDataFrame([(1, ["v10049"]), (2, [None]), (3, ["other"])], "id long, features array<string>")
+    found = naive_bayes_predict(rows, spark.createDataFrame(model, "label string, pos int, value string, n long"), scoring)
+    assert {r.id: r.prediction for r in found.collect()} == {
+        1: "c10049", 2: "c00007", 3: "c00007" if scoring == "probability" else None}
+
+
 def test_an_empty_rank_is_null(spark, scratch):
     with open(os.path.join(scratch, "links.txt"), "w") as f:
         f.write("a\t\tb\nb\t0.5\ta\n")
