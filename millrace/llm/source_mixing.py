@@ -104,12 +104,12 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
     Sizes are words.  ``copies`` says how often the mix holds the document, 0
     for not at all.  Null is a source of its own; documents without words are
-    never taken.  Rows of equal id and source share their fate.  The result
+    never taken.  Rows of equal id, source and text share their fate.  The result
     depends on the rows alone, not on their order or partitions.  A column
     named ``output`` is replaced.
     """
     df = df.drop(output)
-    place = F.xxhash64(F.lit(seed), F.col(id_col))
+    place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     narrow = stored(df.select(F.col(source_col).alias("source"), word_count(text_col).alias("size"), place.alias("place")),
                     "mixing-sizes")
     return _with_copies(df, mixing_limits(narrow, weigh, rounds), word_count(text_col), place, source_col, output, rounds)
@@ -129,7 +129,7 @@ def _with_copies(df: DataFrame, limits: DataFrame, size: Column, place: Column,
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     docs = read_table(spark, base, "documents")
-    place = F.xxhash64(F.lit(0), "doc_id")
+    place = F.xxhash64(F.lit(0), "doc_id", "text")
     sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), place.alias("place")), "mixing-sizes")
     limits = mixing_limits(sized.select("source", "size", "place"))
     mixed = _with_copies(sized, limits, F.col("size"), F.col("place"), "source", "mix", ROUNDS)

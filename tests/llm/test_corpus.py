@@ -119,6 +119,15 @@ def test_mix_takes_what_the_targets_ask(spark):
     assert {r.doc_id: r.mix for r in again} == {r.doc_id: r.mix for r in mixed}
 
 
+def test_mix_meets_targets_without_ids(spark):
+    rows = [(None if i % 2 else 7, prose(i, 20), "ab"[i % 4 // 2], None) for i in range(800)]
+    taken = Counter()
+    for r in source_mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect():
+        taken[r.source] += r.mix.size * r.mix.copies
+    # 16,000 words at 5 : 2.
+    assert abs(taken["a"] - 16000 * 5 / 7) <= 40 and abs(taken["b"] - 16000 * 2 / 7) <= 40
+
+
 def test_halved_encoding_equals_whole_encoding(docs):
     with open(RANKS, "rb") as lines:
         ranks = lines.read()
