@@ -50,8 +50,8 @@ def site_rule(site: str, verdict: str) -> UrlRule:
 
 
 def word_rule(word: str, verdict: str = "block") -> UrlRule:
-    """A rule for URLs that hold a word by itself anywhere."""
-    return UrlRule(rf"(?s:.*)(?<![0-9a-z]){re.escape(word)}(?![0-9a-z])", (word,), verdict)
+    """A rule for URLs that hold a word by itself anywhere, in capitals or not."""
+    return UrlRule(rf"(?s:.*)(?ai:(?<![0-9a-z]){re.escape(word)}(?![0-9a-z]))", (word.lower(),), verdict)
 
 
 SITE_RULES = (

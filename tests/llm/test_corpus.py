@@ -184,7 +184,7 @@ def test_chats_read_back(spark):
 
 def test_rule_index_equals_running_all_rules(spark):
     parts = ["http://", "https://", "", "a.Example.org", "example.org", "notexample.org", "b.com", "casino.com", ":80", "/es/", "/en/12", "/fr/",
-             "/de/x", "?q=org/", "#top", "/free-bets/"]
+             "/de/x", "?q=org/", "#top", "/free-bets/", "/Casino/", "/myCASINO"]
     rng = random.Random(5)
     urls = [None, "", *("".join(rng.choices(parts, k=rng.randrange(1, 6))) for _ in range(400))]
     df = spark.createDataFrame([(u, "x") for u in urls], "url string, verdict string")
@@ -193,6 +193,12 @@ def test_rule_index_equals_running_all_rules(spark):
         assert (r.judged.rule, r.judged.verdict) == index.judge(r.judged.host + r.judged.path)
 
 
+def test_word_rules_ignore_case(spark):
+    urls = {"http://a.net/Casino/": "block", "http://a.net/x-POKER.html": "block", "http://a.net/MyCasino/": "allow"}
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.judged.verdict for r in url_rules.judge_urls(df).collect()} == urls
+
+
 def test_licenses_are_told_apart(spark):
     texts = ["Some words.\nLicensed under CC BY-NC 4.0.\nmore", "Licensed under CC BY 4.0.", "My license was renewed.", "", None,
              "\n".join(text for _, text in license_scan.LICENSE_TEXTS[:2])]
