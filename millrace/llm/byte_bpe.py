@@ -15,7 +15,6 @@ import base64
 import re
 import sys
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A place that every split keeps: the end of a word, before white space.
 _WORD_END = re.compile(r"(?<=\S)(?=[ \t\n\r])")
+#: A long run of what the split pattern takes for white space.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 _LEAF = 16_384
 _WINDOW = 64
 #: Characters of text, or tokens, sent on at once.
@@ -45,17 +46,26 @@ class BytePairs:
     def __init__(self, ranks: bytes, pattern: str = PATTERN, leaf: int = _LEAF):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
         self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+        self._one_match = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
         self._tokens = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
             self._tokens[rank] = token
         self._leaf = leaf
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._halves(text[at:run.start()]) + self._one_match.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self._halves(text[at:])
+
+    def _halves(self, text: str) -> list[int]:
         if len(text) <= self._leaf:
             return self._encoding.encode_ordinary(text)
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
-        return self._join(left, self.encode(left), right, self.encode(right))
+        return self._join(left, self._halves(left), right, self._halves(right))
 
     def _join(self, left: str, left_ids: list[int], right: str, right_ids: list[int]) -> list[int]:
         start = self._last_word_end(left)
@@ -96,7 +106,6 @@ class BytePairs:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-@cache
 def _pairs(file_name: str) -> BytePairs:
     with open(SparkFiles.get(file_name), "rb") as lines:
         return BytePairs(lines.read())

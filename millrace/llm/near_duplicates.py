@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import dart_minhash as darts
-from millrace.llm.common import free_name, stored
+from millrace.llm.common import free_name, mark_keys, stored
 from millrace.llm.components import connected_components
 from millrace.sources.tables import read_table
 
@@ -86,10 +86,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "similarity"])
 
 
+def _only(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each text whose key is among ``keys``; few others are shuffled to find them."""
+    may = mark_keys(texts, "key", keys, "wanted").where("wanted").drop("wanted")
+    return stored(may.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact similarity of each pair of keys ``(a, b)``."""
-    needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(needed, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
+    texts = _only(texts, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(with_b.select("a", "b", "text_a", "text_b").mapInArrow(
@@ -154,8 +159,7 @@ def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             F.when(F.col("key") != F.col("centre"), 1 - F.col("similarity")).alias("far"))
         mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
         placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "open-members")
-        texts = stored(texts.join(placed.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
-            F.first("text").alias("text")), "open-texts")
+        texts = _only(texts, placed.select("key").distinct())
 
     placed = placed.where("far > 0").join(signed.select("key", "bits"), "key")  # the centre was compared with all
     a, b = placed.alias("a"), placed.alias("b")

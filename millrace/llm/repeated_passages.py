@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.common import free_name, mark_keys, stored
+from millrace.llm.words import BASE, Words, mix, text_slices
 from millrace.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,47 +41,18 @@ _LONGEST = 64
 _MANY = 10_000
 #: Words in a shard, about.
 _SHARD = 500_000
-#: Bytes of text handled at once.
-_AT_ONCE = 2_000_000
-_IN_WORD = np.ones(256, bool)
-_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
-_BASE, _NEXT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit over all 64."""
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-class Words:
-    """The words of a column of texts: where they start and end, in which text, and a hash of each."""
-
-    def __init__(self, texts: pa.Array):
-        texts = texts.fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-        self.offsets = offsets - offsets[0]
-        inside = _IN_WORD[self.data]
-        after, before = np.append(False, inside), np.append(inside, False)
-        after[self.offsets], before[self.offsets] = False, False  # no word reaches into the next text
-        self.starts = np.flatnonzero(inside & ~after[:-1])
-        self.ends = np.flatnonzero(inside & ~before[1:]) + 1
-        self.text = np.searchsorted(self.offsets, self.starts, "right") - 1
-        self.first = np.searchsorted(self.text, np.arange(len(texts)))  # of each text
-        lengths = self.ends - self.starts
-        begin = np.cumsum(lengths) - lengths
-        powers = np.cumprod(np.full(lengths.max(initial=1), _BASE))
-        letters = (self.data[inside] + np.uint64(1)) * powers[np.arange(lengths.sum()) - np.repeat(begin, lengths)]
-        self.hashes = _mix(np.add.reduceat(letters, begin)) if len(begin) else np.zeros(0, np.uint64)
+_NEXT = np.uint64(0xD1342543DE82EF95)
+
+
+class Passages(Words):
+    """The words of a column of texts, and runs of them."""
 
     def _runs(self, at: np.ndarray, size: int) -> np.ndarray:
         """A hash of ``size`` words from each place on, of 48 bits."""
         total = np.zeros(len(at), np.uint64)
         for k in range(size):
             total = total * _NEXT + self.hashes[at + k]
-        return (_mix(total) >> np.uint64(16)).astype(np.int64)
+        return (mix(total) >> np.uint64(16)).astype(np.int64)
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, number of words and anchor of all pieces."""
@@ -115,34 +87,23 @@ class Words:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Slices with a bounded amount of text, or one text."""
-    for batch in batches:
-        sizes = np.cumsum(np.array(pa.compute.binary_length(batch.column(text)).fill_null(0)))
-        start = 0
-        while start < len(batch):
-            end = max(start + 1, np.searchsorted(sizes, (sizes[start - 1] if start else 0) + _AT_ONCE, "right"))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches, 1):
-        words = Words(part.column(1))
+    for part in text_slices(batches, 1):
+        words = Passages(part.column(1))
         at, _, anchors = words.pieces()
         yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(words.text[at])), pa.array(anchors)], ["id", "anchor"])
 
 
 def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (id, version, text, shared anchors, anchors to split) to pieces."""
-    for part in _parts(batches, 2):
-        words = Words(part.column(2))
+    for part in text_slices(batches, 2):
+        words = Passages(part.column(2))
         at, sizes, anchors = words.pieces()
 
         def among(column: pa.Array) -> np.ndarray:
             lengths = column.value_lengths().to_numpy()
-            known = column.flatten().to_numpy().astype(np.uint64) * _BASE + np.repeat(np.arange(len(column), dtype=np.uint64), lengths)
-            return np.isin(anchors.astype(np.uint64) * _BASE + words.text[at].astype(np.uint64), known)
+            known = column.flatten().to_numpy().astype(np.uint64) * BASE + np.repeat(np.arange(len(column), dtype=np.uint64), lengths)
+            return np.isin(anchors.astype(np.uint64) * BASE + words.text[at].astype(np.uint64), known)
 
         shared, split = among(part.column(3)), among(part.column(4))
         pieces = (at[shared & ~split], sizes[shared & ~split], anchors[shared & ~split]), words.windows(at[split], sizes[split])
@@ -247,7 +208,7 @@ def _without(text: int) -> callable:
     """Takes the words in the last column's spans out of the texts and adds how many words there were and went."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, text):
+        for part in text_slices(batches, text):
             words, spans = Words(part.column(text)), part.column(part.num_columns - 1)
             base = np.repeat(words.first, spans.value_lengths().fill_null(0).to_numpy())
             edges, change = spans.flatten(), np.zeros(len(words.starts) + 1, np.int64)

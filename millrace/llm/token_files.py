@@ -13,33 +13,30 @@ documents.  The table of ranks lies beside them.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common import stored, tokenizer_file
+from millrace.llm.words import Words, text_slices
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens in a block; a longer document has a block of its own.
-BLOCK = 1_000_000
+BLOCK = 250_000
 #: Up to this letter, lower case and normal forms leave letters as letters.
 _PLAIN = "\u012f"
-#: Texts encoded together.
-_TEXTS = 100
-#: Control characters that str.split() takes for white space, but tokenizers don't.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
-_SPACE = re.compile(r"[ \t\n\r]+")
 #: Lengths of the four numbers behind each control byte.
 _LENGTHS = np.array([[(control >> 2 * k & 3) + 1 for k in range(4)] for control in range(256)], np.uint8)
 
@@ -64,102 +61,107 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids by a tokenizer that lower-cases and whose split never joins what white space parts.
+    """Ids by a tokenizer that lower-cases, whose split never joins what white space parts, and whose words end with a mark.
 
-    Each run of text between white space is encoded once and remembered for as
-    long as it is used now and then.  New ones are encoded together, with a mark
-    between them that has an id of its own.  A stop after a word is a token by
-    itself, so the word may be known already.
+    Each word is encoded once and remembered by its hash, in arrays, for as
+    long as there is room.  Words of plain letters need no normal form and no
+    split, so they are encoded together, and the marks tell where each ends.
+    Texts that hold a special token are encoded whole.
     """
 
-    def __init__(self, tokenizer, most: int = 500_000, mark: str = "1"):
-        self._tokenizer, self._half, self._mark = tokenizer, most // 2, mark
-        self._known, self._older = {}, {}
-        (self._mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
-        self._stops = {stop: self._ids([stop])[0] for stop in ".,;:!?"}
-
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self._tokenizer.encode_batch_fast(
-            chunks, add_special_tokens=False)]
-
-    def _encode(self, new: list[str]) -> None:
-        together = [c for c in new if self._mark not in c]
-        joined = f" {self._mark} ".join(together)
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self._mark_id)
-        if together and len(ends) == len(together) - 1:
-            packed, starts = ids.tobytes(), [0, *(4 * (ends + 1)).tolist()]
-            self._known.update(zip(together, (packed[i:j] for i, j in zip(
-                starts, [*(4 * ends).tolist(), len(packed)], strict=True)), strict=True))
-            new = [c for c in new if self._mark in c]
-        self._known.update(zip(new, self._ids(new), strict=True))
-
-    def _learn(self, new: set[str]) -> None:
-        words, new_words = [], set()
-        for chunk in new:
-            if chunk in self._older:
-                self._known[chunk] = self._older[chunk]
-                continue
-            word, stop = chunk[:-1], chunk[-1]
-            if stop not in self._stops or not word.isalpha() or max(word) > _PLAIN:
-                word, stop = chunk, ""
-            word = word.lower() if word.isascii() else word
-            if word != chunk:
-                words.append((chunk, word, stop))
-            if word not in self._known:
-                if word in self._older:
-                    self._known[word] = self._older[word]
-                else:
-                    new_words.add(word)
-        if new_words:
-            self._encode(list(new_words))
-        for chunk, word, stop in words:
-            self._known[chunk] = self._known[word] + (self._stops[stop] if stop else b"")
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._known) > self._half:
-            self._known, self._older = {}, self._known
-        parts = [t.split() if not _NOT_SPACE.search(t) else [c for c in _SPACE.split(t) if c] for t in texts]
-        new = set().union(*parts).difference(self._known)
-        if new:
-            self._learn(new)
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4") for chunks in parts]
-
-
-@cache
-def _encoder(file_name: str) -> WordEncoder:
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(tokenizer)
+    def __init__(self, path: str, most: int = 1_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._tokenizer, self._plain, self._most = Tokenizer.from_file(path), Tokenizer.from_file(path), most
+        self._plain.normalizer = None
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, mark = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self._special = "|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
+        self.dtype = np.dtype("<u2" if len(self._last) <= 2**16 else "<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        # The word with hash 0 is taken to have no ids; it keeps the table from being empty.
+        self._hashes, self._starts, self._ids = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, self.dtype)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids."""
+        plain = np.array([w.isalpha() and max(w) <= _PLAIN for w in words], bool)
+        joined = " ".join(w.lower() for w, p in zip(words, plain, strict=True) if p)
+        ids = np.array(self._plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+        others = [np.array(found.ids, self.dtype) for found in self._tokenizer.encode_batch_fast(
+            [w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False)]
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain] = np.diff(np.flatnonzero(self._last[ids]), prepend=-1)
+        lengths[~plain] = [len(found) for found in others]
+        flat, of_plain = np.empty(lengths.sum(), self.dtype), np.repeat(plain, lengths)
+        flat[of_plain] = ids
+        flat[~of_plain] = np.concatenate([*others, ids[:0]])
+        return lengths, flat
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has, ``end_id`` after it included, and all ids."""
+        words = Words(texts, folded=True)
+        found, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self._hashes) + len(found) > self._most:
+            self._forget()
+        at = np.minimum(np.searchsorted(self._hashes, found), len(self._hashes) - 1)
+        new = self._hashes[at] != found
+        if new.any():
+            data = words.data.tobytes()
+            lengths, ids = self._encode([data[i:j].decode() for i, j in zip(words.starts[first[new]], words.ends[first[new]], strict=True)])
+            hashes = np.append(self._hashes, found[new])
+            order = np.argsort(hashes, kind="stable")
+            lengths = np.append(np.diff(self._starts), lengths)
+            self._ids = np.append(self._ids, ids)[_ranges((np.cumsum(lengths) - lengths)[order], lengths[order])]
+            self._hashes, self._starts = hashes[order], np.append(0, np.cumsum(lengths[order]))
+        at = np.searchsorted(self._hashes, found)[which]
+        lengths = self._starts[at + 1] - self._starts[at]
+        sizes = np.bincount(words.text, lengths, len(texts)).astype(np.int64) + 1
+        out = np.full(sizes.sum(), end_id, self.dtype)
+        out[np.arange(lengths.sum()) + np.repeat(words.text, lengths)] = self._ids[_ranges(self._starts[at], lengths)]
+        special = pc.fill_null(pc.match_substring_regex(texts, self._special, ignore_case=True), False) if self._special else None
+        if special and pc.any(special).as_py():
+            parts = np.split(out, np.cumsum(sizes)[:-1])
+            for row in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+                ids = self._tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids
+                parts[row] = np.array([*ids, end_id], self.dtype)
+            sizes, out = np.array([len(part) for part in parts]), np.concatenate(parts)
+        return sizes, out
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
 def _tokenize(file_name: str, end_id: int) -> Callable:
-    """Rows (id, text) to rows (id, n_tokens, tokens), the tokens as 32-bit numbers."""
+    """Rows (id, text) to rows (id, n_tokens, tokens), the tokens as numbers of two or four bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(file_name)
-        for batch in batches:
-            sizes, packed = [], []
-            for start in range(0, len(batch), _TEXTS):
-                for ids in encoder.encode([t or "" for t in batch.column(1)[start:start + _TEXTS].to_pylist()]):
-                    sizes.append(len(ids) + 1)
-                    packed.append(np.append(ids, np.uint32(end_id)).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "tokens"])
+        encoder = WordEncoder(SparkFiles.get(file_name))
+        for part in text_slices(batches, 1):
+            sizes, ids = encoder.encode(part.column(1), end_id)
+            offsets = np.append(0, np.cumsum(sizes * encoder.dtype.itemsize)).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), packed], ["doc_id", "n_tokens", "tokens"])
 
     return run
 
 
+def _numbers(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{len(packed) // count}")
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for packed in batch.column(0):
-            found = np.bincount(np.frombuffer(packed.as_py(), "<u4"))
+        for size, packed in zip(*batch.columns, strict=True):
+            found = np.bincount(_numbers(packed.as_py(), size.as_py()))
             if len(found) > len(counts):
                 counts = np.pad(counts, (0, len(found) - len(counts)))
             counts[:len(found)] += found
@@ -176,7 +178,7 @@ def _blocks(rank_of: np.ndarray) -> Callable:
         def block() -> pa.RecordBatch:
             control, data = pack(np.concatenate(parts))
             return pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int64()), pa.array([sum(sizes)], pa.int64()), pa.array([docs], pa.list_(pa.int64())),
+                [pa.array([number], pa.int64()), pa.array([sum(sizes)], pa.int64()), pa.array([docs], pa.list_(batch.column(0).type)),
                  pa.array([sizes], pa.list_(pa.int64())), pa.array([control]), pa.array([data])],
                 ["block", "n_tokens", "doc_ids", "doc_tokens", "control", "data"])
 
@@ -185,7 +187,7 @@ def _blocks(rank_of: np.ndarray) -> Callable:
             for doc, size, packed in zip(*batch.columns, strict=True):
                 docs.append(doc.as_py())
                 sizes.append(size.as_py())
-                parts.append(rank_of[np.frombuffer(packed.as_py(), "<u4")])
+                parts.append(rank_of[_numbers(packed.as_py(), sizes[-1])])
                 held += sizes[-1]
                 if held >= BLOCK:
                     yield block()
@@ -201,23 +203,23 @@ def write_token_files(df: DataFrame, tokenizer_path: str, path: str, end_id: int
     """Encode every whole text, append ``end_id`` and write the token files to the new folder ``path``.
 
     A null or empty text is ``end_id`` alone.  Documents are in ascending order
-    of their id, null first; rows of one id are in no fixed order.  The texts
-    are encoded once, where they are read; only ids are sorted.
+    of their id, null first; rows of one id are in order of their tokens.  The
+    texts are encoded once, where they are read; only ids are sorted.
     """
-    spark = df.sparkSession
+    spark, id_type = df.sparkSession, df.schema[id_col].dataType.simpleString()
     spark.sparkContext.addFile(tokenizer_path)
-    encoded = stored(df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        _tokenize(tokenizer_path.rsplit("/", 1)[-1], end_id), "doc_id long, n_tokens long, tokens binary"), "tokens")
+    encoded = stored(df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+        _tokenize(tokenizer_path.rsplit("/", 1)[-1], end_id), f"doc_id {id_type}, n_tokens long, tokens binary"), "tokens")
 
     # One row for each id of the vocabulary.
-    counts = encoded.select("tokens").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("n_tokens", "tokens").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = [row.id for row in counts.orderBy(F.desc("n"), "id").select("id").collect()]
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
     spark.createDataFrame([(by_rank,)], "ids array<int>").coalesce(1).write.parquet(f"{path}/ranks")
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = ordered.mapInArrow(_blocks(rank_of), "block long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "tokens")
+    blocks = ordered.mapInArrow(_blocks(rank_of), f"block long, n_tokens long, doc_ids array<{id_type}>, doc_tokens array<long>, "
                                                   "control binary, data binary")
     blocks.withColumn("file", F.spark_partition_id()).write.parquet(f"{path}/blocks")
 
@@ -248,7 +250,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "file", "block", (F.col("before") + F.col("within")).alias("start"))
     return blocks.join(starts, ["file", "block"]).select(
         "start", "n_tokens", "doc_ids", "doc_tokens", "control", "data").mapInArrow(
-        _decode(id_of), "doc_id long, start long, token_ids array<int>")
+        _decode(id_of), f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}, start long, token_ids array<int>")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

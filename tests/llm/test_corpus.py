@@ -138,6 +138,10 @@ def test_halved_encoding_equals_whole_encoding(docs):
         text = "".join(rng.choices(pieces, k=rng.randrange(80)))
         assert halves.encode(text) == whole.encode(text)
         assert halves.decode(halves.encode(text)) == text.encode()
+    for before, after in (("", ""), ("a", "b"), ("a\n", "\t\n"), ("", "1")):
+        text = before + " \n\u3000" * 20_000 + after
+        assert halves.encode(text) == whole._encoding.encode_ordinary(text)
+    assert len(halves.encode("a" + " " * 3_000_000 + "b")) == 3_000_001
     for r in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, RANKS), RANKS).collect():
         assert r.token_ids == whole.encode(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
 
@@ -146,7 +150,10 @@ def test_token_files_read_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(WORDS)
-    tokenizer.encode_special_tokens = True
+    pieces = ["a", "B", " ", "\n", "\t", "'", "'LL", "é", "É", "1", "!", ",", ".", "漢", "\u0301", "\x1c", "\r\n", "\xa0", "İ", "ß", "Σ",
+              "ﬁ", "<|endoftext|>", "<|ENDOFTEXT|>", "Words"]
+    rng = random.Random(6)
+    docs = docs.union(spark.createDataFrame([(100 + i, "".join(rng.choices(pieces, k=rng.randrange(40))), None, None) for i in range(500)], DOCS))
     token_files.write_token_files(docs, WORDS, f"{scratch}/tokens", 2)
     found = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted((r.doc_id for r in docs.collect()), key=lambda i: -1 if i is None else i)
@@ -211,7 +218,7 @@ def test_every_wording_is_found_as_its_own_license():
     matcher = license_scan.LicenseMatcher()
     for name, text in license_scan.LICENSE_TEXTS:
         inside = "Words before, " + text.replace("\n", "\n * ") + " and after."
-        assert re.search(license_scan.TELLING, inside)
+        assert re.search(license_scan.telling_words(license_scan.LICENSE_TEXTS), inside)
         assert [found[1] for found in matcher.scan(inside)] == [name], text
 
 
