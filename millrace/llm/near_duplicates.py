@@ -161,13 +161,17 @@ def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "open-members")
         texts = _only(texts, placed.select("key").distinct())
 
-    placed = placed.where("far > 0").join(signed.select("key", "bits"), "key")  # the centre was compared with all
+    placed = placed.where("far > 0")  # the centre was compared with all
+    met = placed.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
+    placed = placed.join(met, "key").join(signed.select("key", "bits"), "key")
     a, b = placed.alias("a"), placed.alias("b")
     left = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.key") < F.col("b.key"))
                   & (F.col("a.class") != F.col("b.class"))
                   & (F.abs(F.col("a.far") - F.col("b.far")) <= 1 - threshold + 1e-9)
-                  & _may_link(F.col("a.bits"), F.col("b.bits"), bands * rows, threshold))
-    rest = _confirm(left.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), texts)
+                  & _may_link(F.col("a.bits"), F.col("b.bits"), bands * rows, threshold)
+                  # A pair that meets in several buckets counts in the first.
+                  & (F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")))
+    rest = _confirm(left.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), texts)
     return _merged(classes, rest.where(F.col("similarity") >= threshold).select("a", "b"))
 
 
