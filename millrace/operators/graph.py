@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.rounds import RoundStore
+from millrace.rounds import RoundStore, checksum, claim
 from millrace.session import cut_lineage
 
 
@@ -153,12 +153,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 15, dampin
 
     With ``state_dir`` every finished round is written there and a rerun
     with the same folder resumes after the last finished round, giving the
-    same result.  Without it lineage is cut by checkpointing every few
+    same result; a folder of another graph or rule raises ``ValueError``.  Without it lineage is cut by checkpointing every few
     rounds.
     """
     model = PageRankModel(vertices, edges, damping, teleport)
     node_type = vertices.schema["node"].dataType.simpleString()
     store = RoundStore(vertices.sparkSession, state_dir, f"node {node_type}, rank double") if state_dir else None
+    if store:
+        claim(vertices.sparkSession, state_dir, {"vertices": checksum(vertices.select("node", "rank")), "edges": checksum(edges.select("src", "dst")),
+                                                 "damping": damping, "teleport": teleport})
     start = store.last_finished(iterations) if store else 0
     ranks = store.read(start).select("node", "rank") if start else vertices.select("node", "rank")
     try:
@@ -212,3 +215,21 @@ def pagerank_ranking(ranks: DataFrame, ascending: bool = True) -> DataFrame:
     """All vertices as ``(rank, node)`` in numeric rank order, ties by node."""
     key = F.col("rank").asc() if ascending else F.col("rank").desc()
     return ranks.select("rank", "node").orderBy(key, F.col("node").asc())
+
+
+def distance_to(vertices: DataFrame, edges: DataFrame, home: str) -> DataFrame:
+    """``(node, clicks)``: the least number of edges from every vertex to ``home``; null where no path leads there.
+
+    Each round follows the edges into the nodes found last, until a round finds
+    no new node.  Every edge is followed once.
+    """
+    back = edges.distinct().repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = last = cut_lineage(vertices.where(F.col("node") == home).select("node", F.lit(0).alias("clicks")))
+        while not last.isEmpty():
+            last = cut_lineage(back.join(last, F.col("dst") == F.col("node")).select(
+                F.col("src").alias("node"), (F.col("clicks") + 1).alias("clicks")).distinct().join(found.select("node"), "node", "left_anti"))
+            found = cut_lineage(found.union(last).coalesce(found.rdd.getNumPartitions() or 1))
+        return vertices.select("node").join(found, "node", "left")
+    finally:
+        back.unpersist()

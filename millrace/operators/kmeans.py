@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.hashing import seed_digest
 from millrace.functions import cosine
-from millrace.rounds import ModelStore
+from millrace.rounds import ModelStore, checksum, claim
 
 Centroids = list[list[float]]
 CENTROID_SCHEMA = "cluster int, pos int, value double"
@@ -127,7 +127,8 @@ def kmeans_fit(points: DataFrame, k: int = 5, iterations: int = 20, seed: int =
     the first round in which no point changes cluster (``iterations`` is then
     the upper bound).  With ``state_dir`` the centroids of every finished
     round (round 0 being the seeds) are kept there and a rerun resumes from
-    the last finished round with the same result.  Returns the centroids and
+    the last finished round with the same result; a folder of other points or
+    parameters raises ``ValueError``.  Returns the centroids and
     the number of rounds run.
     """
     spark = points.sparkSession
@@ -136,6 +137,8 @@ def kmeans_fit(points: DataFrame, k: int = 5, iterations: int = 20, seed: int =
     try:
         if dim is None:
             dim = len(cached.where(F.size("features") > 0).first()["features"])
+        if store:
+            claim(spark, state_dir, {"points": checksum(cached), "k": k, "seed": seed, "init": init and [list(map(float, c)) for c in init]})
         last = store.last_finished(iterations) if store else None
         if last and until_stable:
             last -= 1  # the last finished round runs again, which tells whether it was stable

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,12 +167,50 @@ def _predict_probability(rows: DataFrame, model: DataFrame, alpha: float, id_col
     def best(score: Column) -> Column:
         return F.min(F.struct((-score).alias("neg"), F.col("label").alias("label")))
 
-    unseen = broadcast_if_small(queries.select("widths").distinct().crossJoin(classes).groupBy("widths").agg(
-        best(base).alias("unseen")))
+    # Scores within rounding of the best are near ties; exact fractions settle them.
+    near = 1 - 1e-9
+    patterns = queries.select("widths").distinct().crossJoin(classes).withColumn("score", base)
+    highest = patterns.groupBy("widths").agg(best(F.col("score")).alias("unseen"))
+    tied = patterns.join(highest, "widths").where(F.col("score") >= -F.col("unseen.neg") * near).groupBy("widths").agg(
+        F.first("unseen").alias("unseen"), F.collect_list(F.struct("label", "nc", F.array().cast("array<long>").alias("ns"))).alias("unseen_near"))
     boosts = _match(rows, model, id_col, features_col, max_broadcast_rows).groupBy("id", "label").agg(
-        F.aggregate(F.sort_array(F.collect_list(F.col("n").cast("double"))), F.lit(1.0),
-                    lambda acc, n: acc * ((n + F.lit(alpha)) / F.lit(alpha))).alias("boost"))
-    seen = boosts.join(classes, "label").join(queries, "id").groupBy("id").agg(best(base * F.col("boost")).alias("seen"))
+        F.sort_array(F.collect_list(F.col("n").cast("long"))).alias("ns"))
+    boost = F.aggregate("ns", F.lit(1.0), lambda acc, n: acc * ((n + F.lit(alpha)) / F.lit(alpha)))
+    scored = boosts.join(classes, "label").join(queries, "id").withColumn("score", base * boost)
+    highest = scored.groupBy("id").agg(best(F.col("score")).alias("seen"))
+    seen = scored.join(highest, "id").where(F.col("score") >= -F.col("seen.neg") * near).groupBy("id").agg(
+        F.first("seen").alias("seen"), F.collect_list(F.struct("label", "nc", "ns")).alias("seen_near"))
     # A common value only raises a score, so a class that is in both counts by its score in ``seen``.
-    found = queries.join(unseen, "widths", "left").join(seen, "id", "left").withColumn("best", F.least("unseen", "seen"))
-    return found.select("id", F.col("best.label").alias("prediction"), (-F.col("best.neg")).alias("score"))
+    found = queries.join(broadcast_if_small(tied), "widths", "left").join(seen, "id", "left").withColumn("best", F.least("unseen", "seen"))
+
+    def close(side: str) -> Column:
+        return F.when(F.col(f"{side}.neg") <= F.col("best.neg") * near, F.col(f"{side}_near")).otherwise(F.array().cast(tied.schema["unseen_near"].dataType))
+
+    labels = F.transform(close("seen"), lambda c: c["label"])
+    others = F.filter(F.coalesce(close("unseen"), F.array().cast(tied.schema["unseen_near"].dataType)), lambda c: ~F.array_contains(labels, c["label"]))
+    found = found.withColumn("ties", F.concat(close("seen"), others))
+    settled = _exact_winner(alpha)(F.when(F.size("ties") > 1, F.col("ties")), F.col("widths"))
+    return found.select("id", F.coalesce(settled, F.col("best.label")).alias("prediction"), (-F.col("best.neg")).alias("score"))
+
+
+def _exact_winner(alpha: float):
+    """Of classes ``(label, nc, ns)`` the one with the largest smoothed score, ties to the smallest label; null for null."""
+
+    @F.pandas_udf("string")
+    def winner(ties: pd.Series, widths: pd.Series) -> pd.Series:
+        from fractions import Fraction
+
+        smooth = Fraction(alpha)
+
+        def score(nc: int, ns: list[int], widths: list[float]) -> Fraction:
+            value = Fraction(int(nc))
+            for n in ns:
+                value *= (int(n) + smooth) / smooth
+            for width in widths:
+                value /= int(nc) + smooth * int(width)
+            return value
+
+        return pd.Series([None if classes is None else min((-score(c["nc"], c["ns"], w), c["label"]) for c in classes)[1]
+                          for classes, w in zip(ties, widths, strict=True)], dtype=object)
+
+    return winner

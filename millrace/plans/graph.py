@@ -134,3 +134,9 @@ def order_part_pagerank(spark: SparkSession, base: str) -> DataFrame:
     vertices = ops.vertices_of(empty, edges, default_rank=1.0)
     ranks = ops.pagerank(vertices, edges, ROUNDS, state_dir=scratch_path(spark, "order-part-pagerank"))
     return ranks.select(F.col("node").alias("id"), "rank").orderBy("rank", "id")
+
+
+def link_distance_to_home(spark: SparkSession, base: str, home: str = "hub_home") -> DataFrame:
+    """How many links lead from every node to the home page at least; null if none do."""
+    vertices, edges = _parsed_graph(spark, base)
+    return ops.distance_to(vertices, edges, home)

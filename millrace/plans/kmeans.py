@@ -10,6 +10,7 @@ from millrace.operators.vectors import quarantine, valid_points
 from millrace.plans.common import load
 from millrace.rounds import ModelStore
 from millrace.session import cut_lineage, scratch_path
+from millrace.sources.centroids import scan_centroids, write_centroids
 from millrace.sources.delimited import write_delimited
 
 K = 5
@@ -63,6 +64,13 @@ def kmeans_centroids(spark: SparkSession, base: str, state_dir: str | None = Non
     return ops.centroid_rows(spark, _fit(spark, _points(spark, base), DIM, state_dir))
 
 
+def kmeans_model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The centroids after 20 rounds, written as text lines and loaded back as the model."""
+    path = scratch_path(spark, "centroids")
+    write_centroids(spark, _fit(spark, _points(spark, base), DIM), path)
+    return scan_centroids(spark, path)
+
+
 def kmeans_clustering(spark: SparkSession, base: str) -> DataFrame:
     """Every valid point labelled with its cluster after 20 rounds (-1 for all-zero points)."""
     points = _points(spark, base)
@@ -84,8 +92,7 @@ def run_kmeans_clustering(spark: SparkSession, vectors_path: str, output_path: s
     centroids = _fit(spark, points, DIM, state_dir)
     labels = ops.kmeans_assign(points, centroids, DIM).select(F.col("id").alias("vec_id"), "cluster")
     write_delimited(labels, output_path)
-    rows = [(j, [float(v) for v in c]) for j, c in enumerate(centroids)]
-    write_delimited(spark.createDataFrame(rows, "cluster int, centroid array<double>"), centroids_path)
+    write_centroids(spark, centroids, centroids_path)
 
 
 def kmeans_cluster_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -106,14 +113,16 @@ def kmeans_round_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, cluster int, pos int, value double")
 
 
-def kmeans_converged(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+def kmeans_converged(spark: SparkSession, base: str, state_dir: str | None = None, centroids_path: str | None = None) -> DataFrame:
     """Rounds until no point changes cluster (at most 100), then a final assignment.
 
     A rerun with the same ``state_dir`` resumes there, with the same result.
+    The final centroids are written to the new folder ``centroids_path``.
     """
     points = _points(spark, base)
     centroids, rounds = ops.kmeans_fit(points, K, 100, SEED, DIM, state_dir=state_dir or scratch_path(spark, "kmeans-stable"),
                                        until_stable=True)
+    write_centroids(spark, centroids, centroids_path or scratch_path(spark, "centroids"))
     labelled = ops.kmeans_assign(points, centroids, DIM)
     return labelled.select(F.col("id").alias("vec_id"), "cluster", F.lit(rounds).cast("int").alias("rounds"))
 

@@ -64,3 +64,8 @@ def member_timeline(spark: SparkSession, base: str) -> DataFrame:
     log = load(spark, base, "access_log", ["name", "ts", "log_id", "action"]).where(F.col("name").isNotNull())
     log = ops.dedupe_by_id(log)
     return secondary_sort(log, "name", ["ts", "log_id"], nulls_last=True)
+
+
+def log_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each name's log events split into sessions, a new one after more than 30 minutes without an event."""
+    return ops.sessions(load(spark, base, "access_log", ["log_id", "name", "ts"]).dropDuplicates(["log_id"]))

@@ -32,6 +32,12 @@ def member_log_join(spark: SparkSession, base: str) -> DataFrame:
     return joined_member_log(load(spark, base, "members"), load(spark, base, "access_log"))
 
 
+def member_log_join_skewed(spark: SparkSession, base: str) -> DataFrame:
+    """Members joined to the gateway log, of which one name holds a third: its rows are shared among several tasks."""
+    log = load(spark, base, "gateway_log", ["name", "log_id", "action", "ip"])
+    return ops.equi_join(load(spark, base, "members", ["name", "age", "state"]), log, "name", skewed_side="right")
+
+
 def run_member_log_join(spark: SparkSession, members_path: str, log_path: str, output_path: str) -> None:
     """Write the member/log join as tab-separated lines, key first."""
     joined = joined_member_log(spark.read.parquet(members_path), spark.read.parquet(log_path))

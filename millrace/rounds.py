@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -86,10 +87,10 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, r: int) -> str:
-        return f"{self.root}/round={r:04d}.json"
+    def _path(self, r: int | str) -> str:
+        return f"{self.root}/{r if isinstance(r, str) else f'round={r:04d}'}.json"
 
-    def finished(self, r: int) -> bool:
+    def finished(self, r: int | str) -> bool:
         fs, path = hadoop_path(self.spark, self._path(r))
         return bool(fs.exists(path))
 
@@ -102,12 +103,12 @@ class ModelStore:
             done = r
         return done
 
-    def write(self, r: int, model) -> None:
+    def write(self, r: int | str, model) -> None:
         import json
 
         jvm = self.spark.sparkContext._jvm
         fs, final = hadoop_path(self.spark, self._path(r))
-        staging = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.round={r:04d}-{uuid.uuid4().hex}.json")
+        staging = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.{r}-{uuid.uuid4().hex}.json")
         out = fs.create(staging, False)
         try:
             out.write(bytearray(json.dumps(model).encode("utf-8")))
@@ -116,7 +117,7 @@ class ModelStore:
         if not fs.rename(staging, final) and not fs.exists(final):
             raise OSError(f"could not publish round {r} to {final}")
 
-    def read(self, r: int):
+    def read(self, r: int | str):
         import json
 
         fs, path = hadoop_path(self.spark, self._path(r))
@@ -128,3 +129,23 @@ class ModelStore:
         finally:
             stream.close()
         return json.loads(text)
+
+
+def checksum(df: DataFrame) -> list:
+    """Number of rows and the sum of their hashes, which no order or partitioning changes."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string")
+    return list(df.agg(F.count(F.lit(1)), total).first())
+
+
+def claim(spark: SparkSession, root: str, facts: dict) -> None:
+    """Tie a state folder to what its rounds are computed from.
+
+    ``facts`` describe input and parameters.  They are kept with the first
+    round; a later run with other facts raises ``ValueError`` instead of going
+    on from rounds of other data.
+    """
+    store = ModelStore(spark, root)
+    if not store.finished("input"):
+        store.write("input", facts)
+    elif store.read("input") != facts:
+        raise ValueError(f"{root} holds the rounds of other data or parameters; use a new folder")

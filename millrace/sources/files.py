@@ -1,27 +1,24 @@
 """One text file per document, and scans that tag each line with its file.
 
 A document corpus is a folder in which every file is one document and its
-relative file name is the document id.  Writing uses one directory per
-document name (Spark escapes and restores the name exactly), so names with
-blanks, '+', '/' or other special characters survive the round trip; the
-directory holds the document's lines as one or more consecutive part files.
+relative file name is the document id.  Writing gives every document a folder
+with one file in it.  Spark escapes the name of this folder, so names with
+blanks, '+', '/' or other special characters survive the round trip.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_col: str = "line",
                     order_col: str | None = "line_no") -> None:
-    """Write each distinct ``name_col`` as a document folder of text lines, in ``order_col`` order.
+    """Write each distinct ``name_col`` as one text file of its own folder, its lines in ``order_col`` order.
 
-    Rows are range-partitioned on (document, line), so each task writes a
-    contiguous run of documents and a document too large for one task is
-    split into several consecutive part files of its own folder instead of
-    landing on a single writer.  A null line is written as an empty line.
-    Fails if ``path`` exists.
+    A file has one writer, so a document's lines go to one task, which sorts
+    them on disk if need be.  A null line is written as an empty line.  Fails
+    if ``path`` exists.
     """
     order = ["__doc"] + (["__ord"] if order_col else [])
     lines = df.select(
@@ -30,11 +27,12 @@ def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_
         F.coalesce(F.col(line_col), F.lit("")).alias("value"),
     )
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     (
-        lines.select("value", "__doc")
+        lines.repartition(parts, "__doc").sortWithinPartitions(*order)
+        .select("value", "__doc")
         .write.mode("errorifexists")
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", 0)
         .partitionBy("__doc")
         .text(path)
     )
@@ -61,18 +59,25 @@ def scan_documents(spark: SparkSession, path: str, name_col: str = "file_name",
     )
 
 
+def _decoded(name: Column) -> Column:
+    """A percent-encoded name as it was; a '+' stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def scan_with_source_file(spark: SparkSession, path: str, names: list[str] | None = None,
                           name_col: str = "file_name", line_col: str = "line") -> DataFrame:
-    """Read every text file below ``path``; tag each line with its file's base name.
+    """Read every text file below ``path``; tag each line with the name of the file that it is read from.
 
-    Spark reports file names percent-encoded; they are decoded here with any
-    literal '+' protected, so ``a b.txt`` and ``c+d.txt`` come back unchanged.
-    Files whose names start with '_' or '.' are skipped by the reader.
+    This is the file's base name or, for a file that :func:`write_documents`
+    wrote, the document's name.  Spark reports paths percent-encoded; they are
+    decoded here, so ``a b.txt`` and ``c+d.txt`` come back unchanged.  Files
+    whose names start with '_' or '.' are skipped by the reader.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    out = raw.select(decoded.alias(name_col), F.regexp_replace("value", "\\r\\z", "").alias(line_col))
+    folder = F.regexp_extract("_metadata.file_path", "/__doc=([^/]*)/[^/]*$", 1)
+    # The folder's name was escaped when it was written and once more as part of the path.
+    name = F.when(folder != "", _decoded(_decoded(folder))).otherwise(_decoded(F.col("_metadata.file_name")))
+    out = raw.select(name.alias(name_col), F.regexp_replace("value", "\\r\\z", "").alias(line_col))
     if names is not None:
         out = out.where(F.col(name_col).isin(names))
     return out

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "members", "access_log", "text_lines", "matrix_cells", "link_lines", "vectors", "examples",
-    "pair_lines", "customer", "orders", "lineitem", "events", "documents", "embeddings",
+    "pair_lines", "gateway_log", "labelled_points", "customer", "orders", "lineitem", "events", "documents", "embeddings",
 ]
 
 
