@@ -46,6 +46,13 @@ class RoundStore:
                 return attempt.toString()
         return None
 
+    def finished(self) -> dict[int, str]:
+        """A finished attempt of every round that has one, in order of rounds."""
+        fs, base = hadoop_path(self.spark, self.root)
+        folders = fs.listStatus(base) if fs.exists(base) else []
+        rounds = sorted(int(f.getPath().getName()[6:]) for f in folders if f.getPath().getName().startswith("round="))
+        return {r: path for r in rounds if (path := self.finished_path(r))}
+
     def last_finished(self, upto: int) -> int:
         """Highest round ``r <= upto`` such that rounds ``1..r`` are all finished (0 if none)."""
         done = 0

@@ -16,7 +16,7 @@ from millrace.operators.relational import set_difference, set_intersect
 from millrace.operators.vectors import quarantine, valid_points
 from millrace.plans import relational
 from millrace.sources.adjacency import scan_adjacency_list
-from millrace.streaming.intake import start_pair_intake
+from millrace.streaming.intake import MergedTable, read_batches, start_pair_intake
 
 
 @pytest.mark.parametrize("size", [1, 10**8])
@@ -80,11 +80,23 @@ def test_the_later_delivery_file_wins(spark, scratch):
 def test_a_batch_that_was_stopped_while_writing_is_written_again(spark, scratch):
     schema = "file_name string, line string"
     spark.createDataFrame([("f", "1,2"), ("f", "x")], schema).write.parquet(f"{scratch}/in")
-    os.makedirs(f"{scratch}/valid/batch=0/_temporary/0")  # what a stopped run leaves
+    # What a run leaves that was stopped while it committed its files: one is in place, the marker is not.
+    spark.createDataFrame([(1, 2)], "first int, second int").coalesce(1).write.parquet(f"{scratch}/valid/round=0000/attempt=0")
+    os.remove(f"{scratch}/valid/round=0000/attempt=0/_SUCCESS")
     stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
     start_pair_intake(stream, f"{scratch}/valid", f"{scratch}/bad", f"{scratch}/state").awaitTermination(120)
-    assert [(r["first"], r["second"]) for r in spark.read.parquet(f"{scratch}/valid").collect()] == [(1, 2)]
-    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    assert [(r["first"], r["second"]) for r in read_batches(spark, f"{scratch}/valid").collect()] == [(1, 2)]
+    assert read_batches(spark, f"{scratch}/bad").count() == 1
+
+
+def test_merged_tables_have_one_row_for_each_key_after_every_batch(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/counts")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("a", 7)]]):
+        for _ in range(2):  # the second time is a repeated batch
+            table.merge(spark.createDataFrame(rows, "word string, n long"), batch_id,
+                        lambda old, new: old.join(new, "word", "left_anti").union(new))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 7), ("b", 1), ("c", 5)]
+    assert len([f for f in os.listdir(f"{scratch}/counts") if os.listdir(f"{scratch}/counts/{f}")]) == 2
 
 
 def test_delay_of_a_null_time_is_null(spark):
