@@ -28,6 +28,14 @@ def test_pivots_spare_pairs_and_lose_no_neighbour(spark):
     assert pairs < 0.2 * 3020 * 3020
 
 
+def test_a_query_with_close_neighbours_goes_to_few_other_groups(spark):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame([(i, rng.standard_normal(8).tolist()) for i in range(3000)], "id long, features array<double>")
+    pivots = knn.Pivots(points, 54, 8)
+    grouped = pivots.group(points).withColumn("kth", F.lit(1e-5))
+    assert pivots.others(grouped, grouped).count() < 3000
+
+
 def test_equal_smoothed_scores_go_to_the_smallest_label(spark):
     # With "x" both classes score exactly 12/55: 3/11 * 4/5 and 8/11 * 3/10. In floating point, "b" is ahead.
     model = [("a", None, None, 3), ("b", None, None, 8), ("a", 0, "x", 3), ("b", 0, "x", 2), ("b", 0, "y", 6)]
