@@ -17,6 +17,16 @@ def distinct_and_total_tokens(lines: DataFrame, text_col: str, rsd: float = 0.00
     return tokens.agg(F.approx_count_distinct("w", rsd).alias("words"), F.count(F.lit(1)).alias("tokens"))
 
 
+def distinct_per_group(df: DataFrame, group: str, value: Column, output: str) -> DataFrame:
+    """Estimated number of distinct non-null strings ``value`` in each group, within about 1 %.
+
+    A sketch holds the few values of a small group as they are and grows to
+    16 KB for a large one, so millions of small groups take little memory.
+    """
+    sketches = df.groupBy(group).agg(F.hll_sketch_agg(value, 14).alias("_sketch"))
+    return sketches.select(group, F.hll_sketch_estimate("_sketch").alias(output))
+
+
 def top_words(lines: DataFrame, text_col: str, top: int = 100, eps: float = 1e-4) -> DataFrame:
     """The ``top`` most frequent tokens with counts undercounted by at most ``eps`` times all tokens.
 

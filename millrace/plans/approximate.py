@@ -26,9 +26,8 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_ips_per_member(spark: SparkSession, base: str) -> DataFrame:
     """Per log name: estimated distinct addresses and the exact number of distinct log rows."""
     log = load(spark, base, "access_log", ["name", "ip", "log_id"]).where(F.col("name").isNotNull())
-    ip = F.when(F.col("ip") != "", F.col("ip"))
-    return log.groupBy("name").agg(F.approx_count_distinct(ip, 0.01).alias("ips_est"),
-                                   F.count_distinct("log_id").alias("rows"))
+    return ops.distinct_per_group(log, "name", F.when(F.col("ip") != "", F.col("ip")), "ips_est").join(
+        log.select("name", "log_id").distinct().groupBy("name").agg(F.count("log_id").alias("rows")), "name")
 
 
 def sampled_word_count_ranking(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from millrace.operators import approximate as operators
 from millrace.operators import text
 from millrace.plans import approximate
 
@@ -47,6 +48,18 @@ def test_distinct_ips_per_member(spark, data_dir):
         assert abs(est[name] - n) <= max(0.05 * n, 3)
 
 
+def test_small_groups_are_counted_exactly(spark):
+    df = spark.range(2000).selectExpr("concat('g', id % 40) g", "if(id < 40, null, concat('v', id)) v")
+    found = operators.distinct_per_group(df.union(df), "g", F.col("v"), "n").collect()
+    assert len(found) == 40 and {r["n"] for r in found} == {49}
+
+
+def test_no_sketch_is_kept_for_each_log_row(spark, data_dir):
+    plan = approximate.approx_distinct_ips_per_member(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line or "hll_sketch_agg" in line]
+    assert sketches and not any("log_id" in line for line in sketches)
+
+
 def test_sample_size(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     lines = spark.read.parquet(os.path.join(base, "text_lines.parquet"))
