@@ -17,14 +17,17 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions import ranks
 from millrace.rounds import RoundStore, checksum, claim
 from millrace.session import cut_lineage
 
 
 EDGES_PER_PARTITION = 10_000
+#: Links that one task handles at a time where a graph is kept in parts.
+LINKS_PER_PART = 500_000
 
 
 def adjacency_from_lines(lines: DataFrame, node_col: str = "node", rank_col: str = "rank",
@@ -184,31 +187,49 @@ def pagerank_until_stable(vertices: DataFrame, edges: DataFrame, tolerance: floa
     """Repeat rounds until no rank moves by more than ``tolerance`` (at most ``max_rounds``).
 
     Convergence is tested every ``check_every`` rounds by comparing the last
-    two rounds; the returned count is the number of rounds run.
+    two rounds; the returned count is the number of rounds run.  The graph is
+    kept in parts, between which rounds exchange sums.
     """
     model = PageRankModel(vertices, edges, damping, teleport)
-    ranks = vertices.select("node", "rank")
-    rounds = 0
     try:
-        while rounds < max_rounds:
-            check = (rounds + 1) % check_every == 0 or rounds + 1 == max_rounds
-            if check:
-                ranks = cut_lineage(ranks)
-            previous = ranks
-            ranks = model.step(ranks)
-            rounds += 1
-            if check:
-                ranks = cut_lineage(ranks)
-                change = (
-                    ranks.join(previous.withColumnRenamed("rank", "old"), "node")
-                    .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-                    .collect()[0]["d"]
-                )
-                if change is None or change <= tolerance:
-                    break
-        return cut_lineage(ranks), rounds
+        nodes, parts = _in_parts(model, vertices)
     finally:
         model.release()
+    try:
+        state, rounds, step = parts.groupBy("part").applyInArrow(ranks.begin, ranks.MESSAGE_SCHEMA), 0, ranks.next_round(damping)
+        while rounds < max_rounds:
+            for _ in range(min(check_every, max_rounds - rounds)):
+                state = state.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(step, ranks.MESSAGE_SCHEMA)
+                rounds += 1
+            state = cut_lineage(state)
+            change = state.agg(F.max("moved")).first()[0]
+            if change is None or change <= tolerance:
+                break
+        final = state.where("target is null").select("part", F.posexplode("value").alias("at", "rank"))
+        return cut_lineage(nodes.join(final, ["part", "at"]).select("node", "rank")), rounds
+    finally:
+        parts.unpersist()
+
+
+def _in_parts(model: PageRankModel, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, part, at)`` for every vertex, and one row for each part of the graph, with its links as arrays.
+
+    Rounds then move numbers between parts, not names, and leave the links where they are.
+    """
+    count = max(1, math.ceil(model.links.count() / LINKS_PER_PART))
+    part = F.pmod(F.xxhash64("node"), F.lit(count)).cast("int")
+    at = F.row_number().over(Window.partitionBy("part").orderBy("node")) - 1
+    nodes = cut_lineage(vertices.select("node", "rank").join(model.base.distinct(), "node").withColumn("part", part).withColumn("at", at))
+    source = nodes.select(F.col("node").alias("src"), "part", F.col("at").alias("source"))
+    target = nodes.select(F.col("node").alias("dst"), F.col("part").alias("to_part"), F.col("at").alias("target"))
+    links = model.links.join(source, "src").join(target, "dst").select(
+        F.col("part").alias("part"), "source", "to_part", "target", (F.col("m").cast("double") / F.col("out")).alias("weight"))
+    # Fresh column identities: both sides descend from the same table.
+    own = nodes.select(*[F.col(c).alias(c) for c in ("part", "at", "rank", "teleport")])
+    packed = own.groupBy("part").cogroup(links.groupBy("part")).applyInArrow(ranks.pack, ranks.PART_SCHEMA)
+    packed = packed.repartition(count, "part").persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    return nodes.select("node", "part", "at"), packed
 
 
 def pagerank_ranking(ranks: DataFrame, ascending: bool = True) -> DataFrame:

@@ -303,3 +303,15 @@ def test_pagerank_until_stable_reaches_the_fixed_point(spark):
     fixed = {r["node"]: r["rank"] for r in graph.pagerank(v, e, rounds + 30, damping=0.5).collect()}
     assert rounds < 200
     assert all(abs(r["rank"] - fixed[r["node"]]) < 1e-10 for r in stable.collect())
+
+
+def test_ranks_of_a_graph_in_many_parts_are_those_of_plain_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_PART", 25)
+    edges = [(f"n{i % 40}", f"n{i * 7 % 53}") for i in range(200)] + [("n1", "n1"), ("n1", "n2"), ("n1", "n2")]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    v = graph.vertices_of(spark.createDataFrame([("alone", 1.0), ("n3", 0.5)], "node string, rank double"), e)
+    stable, rounds = graph.pagerank_until_stable(v, e, tolerance=0.0, max_rounds=7, check_every=5)
+    plain = {r.node: r["rank"] for r in graph.pagerank(v, e, 7).collect()}
+    found = {r.node: r["rank"] for r in stable.collect()}
+    assert rounds == 7 and found.keys() == plain.keys()
+    assert all(abs(found[n] - plain[n]) < 1e-12 for n in plain)
