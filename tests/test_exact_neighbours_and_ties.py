@@ -36,6 +36,15 @@ def test_a_query_with_close_neighbours_goes_to_few_other_groups(spark):
     assert pivots.others(grouped, grouped).count() < 3000
 
 
+def test_neighbours_do_not_depend_on_the_size_of_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = spark.createDataFrame([(i, rng.integers(-3, 4, 4).astype(float).tolist(), i % 3) for i in range(700)], "id long, features array<double>, label long")
+    train = points.where(F.exists("features", lambda x: x != 0))
+    whole = sorted(map(tuple, knn.knn_neighbors(points, train, 5, 4).collect()))
+    monkeypatch.setattr(knn, "TILE", 2000)
+    assert sorted(map(tuple, knn.knn_neighbors(points, train, 5, 4).collect())) == whole
+
+
 def test_equal_smoothed_scores_go_to_the_smallest_label(spark):
     # With "x" both classes score exactly 12/55: 3/11 * 4/5 and 8/11 * 3/10. In floating point, "b" is ahead.
     model = [("a", None, None, 3), ("b", None, None, 8), ("a", 0, "x", 3), ("b", 0, "x", 2), ("b", 0, "y", 6)]
