@@ -121,8 +121,9 @@ def _buckets(signed: DataFrame) -> DataFrame:
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(entries.join(sizes, "bucket"), "bucket-members")
-    degrees = members.groupBy("key").agg(F.sum("size").alias("degree"))
-    centres = members.join(degrees, "key").groupBy("bucket").agg(
+    # One row for each text holds all its buckets, so that no join repeats it.
+    held = members.groupBy("key").agg(F.sum("size").alias("degree"), F.collect_list("bucket").alias("buckets"))
+    centres = held.select("key", "degree", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
         F.max_by("key", F.struct("degree", "key")).alias("centre"))
     return members.select("bucket", "key").join(centres, "bucket")
 
@@ -162,8 +163,9 @@ def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         texts = _only(texts, placed.select("key").distinct())
 
     placed = placed.where("far > 0")  # the centre was compared with all
-    met = placed.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
-    placed = placed.join(met, "key").join(signed.select("key", "bits"), "key")
+    met = placed.groupBy("key").agg(F.collect_set("bucket").alias("buckets"),
+                                    F.collect_list(F.struct("bucket", "class", "far")).alias("at"))
+    placed = met.join(signed.select("key", "bits"), "key").select("key", "buckets", "bits", F.inline("at"))
     a, b = placed.alias("a"), placed.alias("b")
     left = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.key") < F.col("b.key"))
                   & (F.col("a.class") != F.col("b.class"))

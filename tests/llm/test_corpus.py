@@ -285,3 +285,11 @@ def test_empty_tables(docs, scratch, spark):
     vectors = spark.createDataFrame([], "id long, vector array<double>")
     assert collision_index.nearest_by_product(vectors, vectors).count() == 0
 
+
+
+def test_centres_of_buckets_are_found_without_repeating_texts(spark):
+    signed = spark.createDataFrame([(b"a", [1, 2]), (b"b", [1, 3]), (b"c", [2, 3]), (b"d", [2, 4])], "key binary, buckets array<long>")
+    found = near_duplicates._buckets(signed)
+    centres = {(r.bucket, bytes(r.key), bytes(r.centre)) for r in found.collect()}
+    assert centres == {(1, b"a", b"a"), (1, b"b", b"a"), (2, b"a", b"c"), (2, b"c", b"c"), (2, b"d", b"c"), (3, b"b", b"c"), (3, b"c", b"c")}
+    assert "Join Inner, (key" not in found._jdf.queryExecution().optimizedPlan().toString()
