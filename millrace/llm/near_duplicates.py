@@ -94,6 +94,7 @@ def _only(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact similarity of each pair of keys ``(a, b)``."""
+    pairs = stored(pairs, "pairs")  # read several times below, and costly to find
     texts = _only(texts, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")

@@ -293,3 +293,17 @@ def test_centres_of_buckets_are_found_without_repeating_texts(spark):
     centres = {(r.bucket, bytes(r.key), bytes(r.centre)) for r in found.collect()}
     assert centres == {(1, b"a", b"a"), (1, b"b", b"a"), (2, b"a", b"c"), (2, b"c", b"c"), (2, b"d", b"c"), (3, b"b", b"c"), (3, b"c", b"c")}
     assert "Join Inner, (key" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_are_found_once_however_often_they_are_read(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([(bytes([i]), prose(1)) for i in range(3)], "key binary, text string")
+    pairs = spark.createDataFrame([(b"\0", b"\1"), (b"\1", b"\2")], "a binary, b binary").mapInArrow(counted, "a binary, b binary")
+    assert [r.similarity for r in near_duplicates._confirm(pairs, texts).collect()] == [1, 1]
+    assert found.value == 2
