@@ -178,8 +178,11 @@ def linked_texts(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return _merged(classes, rest.where(F.col("similarity") >= threshold).select("a", "b"))
 
 
-def _classed(df: DataFrame, id_col: str, text_col: str, output: str, component: str) -> DataFrame:
-    """Add ``component``, the key of the row's class (null without a text), and ``output``, the smallest id in it."""
+def _classed(df: DataFrame, id_col: str, text_col: str, output: str, component: str, shared: str | None = None) -> DataFrame:
+    """Add ``component``, the key of the row's class (null without a text), and ``output``, the smallest id in it.
+
+    ``shared`` tells whether several rows may have this id: it is null, or it occurs more than once.
+    """
     key, node = free_name(df, "_key"), free_name(df, "_node")
     keyed = df.withColumn(key, text_key(text_col))
     linked = linked_texts(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
@@ -187,7 +190,10 @@ def _classed(df: DataFrame, id_col: str, text_col: str, output: str, component:
     texts = stored(texts.join(linked, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component")), "class-members")
     names = texts.select("node", "component").join(texts.groupBy("component").agg(F.min("least").alias(output)), "component")
-    return keyed.join(names.select(F.col("node").alias(node), F.col("component").alias(component), output),
+    if shared:
+        repeated = df.groupBy(F.col(id_col).alias(output)).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        names = names.join(repeated, output, "left").withColumn(shared, F.col("rows").isNotNull() | F.col(output).isNull())
+    return keyed.join(names.select(F.col("node").alias(node), F.col("component").alias(component), output, *([shared] if shared else [])),
                       F.col(key) == F.col(node), "left").withColumn(
         output, F.when(F.col(key).isNull(), F.col(id_col)).otherwise(F.col(output))).drop(key, node)
 
@@ -218,11 +224,13 @@ def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smallest hash of its columns.  Ids don't tell classes apart: unlike texts
     all stay, also if they have the same id or none.
     """
-    least, component, best = (free_name(df, n) for n in ("_least", "_component", "_best"))
+    least, component, best, shared = (free_name(df, n) for n in ("_least", "_component", "_best", "_shared"))
     columns = [F.col(f"`{c}`") for c in df.columns]
-    candidates = _classed(df.where(F.col(text_col).isNotNull()), id_col, text_col, least, component).where(
+    candidates = _classed(df.where(F.col(text_col).isNotNull()), id_col, text_col, least, component, shared).where(
         F.col(id_col).eqNullSafe(F.col(least)))
+    # A row whose id no other row has is its class's only candidate, so it isn't shuffled again to be chosen.
+    alone = candidates.where(~F.col(shared)).select(*columns)
     # An aggregate rather than a window: a large class without ids is cut down before it is shuffled.
-    chosen = candidates.groupBy(component).agg(
+    chosen = candidates.where(shared).groupBy(component).agg(
         F.min_by(F.struct(*columns), F.struct(F.col(text_col), F.xxhash64(*columns))).alias(best))
-    return chosen.select(f"{best}.*").union(df.where(F.col(text_col).isNull()))
+    return alone.union(chosen.select(f"{best}.*")).union(df.where(F.col(text_col).isNull()))
