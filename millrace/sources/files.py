@@ -8,9 +8,61 @@ blanks, '+', '/' or other special characters survive the round trip.
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.rounds import hadoop_path
+
+
+def _file_writer(root: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write sorted ``(value, __doc)`` rows as files below ``root``; gives the number of files.
+
+    A file gets its name once it is whole, so a repeated task replaces it by
+    the same file, and what a stopped task leaves is hidden from readers.
+    """
+    # Workers need not have this package, so the function carries all that it uses.
+    special = re.compile(rb"[\x01-\x1f\"#%'*/:=?\\\x7f{\[\]^]")
+    unnamed = b"__HIVE_DEFAULT_PARTITION__"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from uuid import uuid4
+
+        attempt, out, last, files = uuid4().hex.encode(), None, None, 0
+
+        def finish() -> None:
+            out.close()
+            os.replace(out.name, os.path.join(os.path.dirname(out.name), b"part-00000.txt"))
+
+        try:
+            for batch in batches:
+                values, docs = (c.to_pylist() for c in batch.columns)
+                ends = [i for i in range(1, len(docs)) if docs[i] != docs[i - 1]] + [len(docs)]
+                start = 0
+                for end in ends if docs else []:
+                    if out is None or docs[start] != last:
+                        if out is not None:
+                            finish()
+                        last, files = docs[start], files + 1
+                        name = unnamed if last is None else special.sub(lambda m: b"%%%02X" % m[0][0], last)
+                        folder = os.path.join(root, b"__doc=" + name)
+                        os.makedirs(folder, exist_ok=True)
+                        out = open(os.path.join(folder, b"." + attempt), "wb")
+                    out.write(b"\n".join(values[start:end]) + b"\n")
+                    start = end
+            if out is not None:
+                finish()
+        finally:
+            if out is not None:
+                out.close()
+        yield pa.RecordBatch.from_pydict({"files": pa.array([files], pa.int64())})
+
+    return write
+
 
 def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_col: str = "line",
                     order_col: str | None = "line_no") -> None:
@@ -19,6 +71,10 @@ def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_
     A file has one writer, so a document's lines go to one task, which sorts
     them on disk if need be.  A null line is written as an empty line.  Fails
     if ``path`` exists.
+
+    On a mounted file system the tasks write the files themselves: Hadoop
+    starts a process there for every file and folder that it makes, which
+    takes far longer than writing a small document.
     """
     order = ["__doc"] + (["__ord"] if order_col else [])
     lines = df.select(
@@ -26,16 +82,29 @@ def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_
         *([F.col(order_col).alias("__ord")] if order_col else []),
         F.coalesce(F.col(line_col), F.lit("")).alias("value"),
     )
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        lines.repartition(parts, "__doc").sortWithinPartitions(*order)
-        .select("value", "__doc")
-        .write.mode("errorifexists")
-        .option("lineSep", "\n")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("__doc")
-        .text(path)
-    )
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fs, target = hadoop_path(spark, path)
+    mounted = fs.getUri().getScheme() == "file"
+    if mounted:
+        lines = lines.withColumn("__doc", F.nullif("__doc", F.lit("")))
+    lines = lines.repartition(parts, "__doc").sortWithinPartitions(*order).select("value", "__doc")
+    if not mounted:
+        (
+            lines.write.mode("errorifexists")
+            .option("lineSep", "\n")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy("__doc")
+            .text(path)
+        )
+        return
+    if fs.exists(target):
+        raise FileExistsError(f"{path} exists")
+    fs.mkdirs(target)
+    root = fs.makeQualified(target).toUri().getPath().encode()
+    as_bytes = lines.select(F.col("value").cast("binary"), F.col("__doc").cast("binary"))
+    as_bytes.mapInArrow(_file_writer(root), "files long").agg(F.sum("files")).collect()
+    fs.create(target.suffix("/_SUCCESS")).close()
 
 
 def scan_documents(spark: SparkSession, path: str, name_col: str = "file_name",

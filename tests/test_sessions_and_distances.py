@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 import random
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from millrace.operators import graph, kmeans, logs
 from millrace.plans import text
 from millrace.sources.centroids import load_centroids, scan_centroids, write_centroids
-from millrace.sources.files import scan_with_source_file, write_documents
+from millrace.sources.files import scan_documents, scan_with_source_file, write_documents
 
 
 def test_sessions_of_one_hot_name_match_a_walk_over_its_events(spark):
@@ -70,3 +71,16 @@ def test_state_of_other_data_is_refused(spark, scratch):
     graph.pagerank(vertices, edges, 2, state_dir=f"{scratch}/p")
     with pytest.raises(ValueError, match="other data"):
         graph.pagerank(vertices, edges.union(edges), 2, state_dir=f"{scratch}/p")
+
+
+def test_a_document_takes_one_folder_with_one_file(spark, scratch):
+    names = ["a b", "c+d/e", "50%", "x=[1]^{2}", "é", None, ""]
+    rows = [(name, n, f"line {n}\r" if n else None) for name in names for n in range(3)]
+    docs = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    write_documents(docs.repartition(5), f"{scratch}/docs")
+    folders = [f for f in os.listdir(f"{scratch}/docs") if f.startswith("__doc=")]
+    assert len(folders) == 6 and all(len(os.listdir(f"{scratch}/docs/{f}")) == 1 for f in folders)
+    found = sorted((r["file_name"] or "", r["line"]) for r in scan_documents(spark, f"{scratch}/docs").collect())
+    assert found == sorted((name or "", f"line {n}" if n else "") for name, n, _ in rows)
+    with pytest.raises(Exception, match="exists"):
+        write_documents(docs, f"{scratch}/docs")
