@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.rounds import hadoop_path
@@ -107,6 +107,17 @@ def write_documents(df: DataFrame, path: str, name_col: str = "file_name", line_
     fs.create(target.suffix("/_SUCCESS")).close()
 
 
+def _text_below(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files below ``path``, its folders listed by a few tasks for each core, not by one for each folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), 8 * spark.sparkContext.defaultParallelism))
+    try:
+        return reader.option("lineSep", "\n").text(path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def scan_documents(spark: SparkSession, path: str, name_col: str = "file_name",
                    line_col: str = "line", names: list[str] | None = None) -> DataFrame:
     """Read a folder written by :func:`write_documents`: one row per line with its document name.
@@ -114,12 +125,7 @@ def scan_documents(spark: SparkSession, path: str, name_col: str = "file_name",
     ``names`` keeps only the listed documents; the filter prunes whole
     directories before any file is opened.
     """
-    raw = (
-        spark.read.schema("value string, __doc string")
-        .option("lineSep", "\n")
-        .option("basePath", path)
-        .text(path)
-    )
+    raw = _text_below(spark.read.schema("value string, __doc string").option("basePath", path), spark, path)
     if names is not None:
         raw = raw.where(F.col("__doc").isin(names))
     return raw.select(
@@ -142,7 +148,7 @@ def scan_with_source_file(spark: SparkSession, path: str, names: list[str] | Non
     decoded here, so ``a b.txt`` and ``c+d.txt`` come back unchanged.  Files
     whose names start with '_' or '.' are skipped by the reader.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    raw = _text_below(spark.read.option("recursiveFileLookup", "true"), spark, path)
     folder = F.regexp_extract("_metadata.file_path", "/__doc=([^/]*)/[^/]*$", 1)
     # The folder's name was escaped when it was written and once more as part of the path.
     name = F.when(folder != "", _decoded(_decoded(folder))).otherwise(_decoded(F.col("_metadata.file_name")))
